@@ -163,8 +163,10 @@ def dataset_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 def late_file_report(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
     d = corpus(spark, folder).documents
     text = F.trim(F.col("txc._ModificationDateTime"))
+    # The attribute carries no zone; it is read as UTC whatever the session zone.
     modified = F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+        text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"),
+        F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
     )
     lag = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("modified"))
     return (
@@ -550,7 +552,7 @@ def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hops(spark: SparkSession, folder: str) -> DataFrame:
-    return st.journey_hops(corpus(spark, folder).resolved)
+    return corpus(spark, folder).hops
 
 
 def link_travel_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -590,7 +592,8 @@ def _busiest_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shortest_scheduled_times(spark: SparkSession, folder: str) -> DataFrame:
-    return net.shortest_scheduled_times(link_travel_times(spark, folder), _busiest_stop(spark, folder))
+    links = link_travel_times(spark, folder).checkpoint()
+    return net.shortest_scheduled_times(links, _busiest_stop(spark, folder))
 
 
 def reachable_with_transfers(

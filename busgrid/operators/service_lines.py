@@ -16,7 +16,10 @@ from busgrid.functions.text import clean_list, iso_date, nullif_blank
 
 NOT_FOUND = "Not Found"
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _services() -> Column:
@@ -44,7 +47,7 @@ def field_columns() -> list[Column]:
     line_names = F.flatten(
         F.transform(
             _services(),
-            lambda s: F.coalesce(F.transform(s["Lines"]["Line"], lambda line: line["LineName"]), _EMPTY),
+            lambda s: F.coalesce(F.transform(s["Lines"]["Line"], lambda line: line["LineName"]), _empty()),
         )
     )
     return [
@@ -200,7 +203,7 @@ def empty_documents(documents: DataFrame) -> DataFrame:
         F.flatten(
             F.transform(
                 _services(),
-                lambda s: F.coalesce(F.transform(s["Lines"]["Line"], lambda line: line["LineName"]), _EMPTY),
+                lambda s: F.coalesce(F.transform(s["Lines"]["Line"], lambda line: line["LineName"]), _empty()),
             )
         ),
         lambda x: x.isNotNull(),

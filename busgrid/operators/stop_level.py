@@ -313,6 +313,19 @@ def journey_run_times(resolved: DataFrame) -> DataFrame:
     )
 
 
+def _timed(resolved: DataFrame) -> DataFrame:
+    """Resolvable journeys with links, with per-link run times and n+1 offsets.
+
+    Run times and offsets are materialised as columns in successive projections
+    so each is computed once per journey rather than re-evaluated inside the
+    lambdas that read them.
+    """
+    jp = resolvable_journeys(resolved).where(F.size("p.links") > 0)
+    j, p = F.col("j"), F.col("p")
+    with_runs = jp.select("doc_id", "j", "p", _run_times(j, p).alias("runs"))
+    return with_runs.select("doc_id", "j", "p", "runs", _offsets(j["departure_seconds"], F.col("runs")).alias("offsets"))
+
+
 def _offsets(departure: Column, runs: Column) -> Column:
     """Departure plus the cumulative run time before each of the n+1 visits."""
     return F.transform(
@@ -355,11 +368,10 @@ def stop_times(resolved: DataFrame) -> DataFrame:
     n links give n+1 visits; ``offset_seconds`` is unwrapped, ``clock_time``
     wraps at midnight. Every direction is kept.
     """
-    jp = resolvable_journeys(resolved).where(F.size("p.links") > 0)
+    jp = _timed(resolved)
     j, p = F.col("j"), F.col("p")
     label = journey_day_label(F.coalesce(j["profile"], p["service_profile"]), p["service_profile"])
-    offsets = _offsets(j["departure_seconds"], _run_times(j, p))
-    visits = F.arrays_zip(p["visits"].alias("v"), offsets.alias("offset_seconds"))
+    visits = F.arrays_zip(p["visits"].alias("v"), F.col("offsets").alias("offset_seconds"))
     rows = jp.select(
         "doc_id",
         j["journey_pos"].cast("int").alias("journey_pos"),
@@ -401,16 +413,15 @@ def journey_hops(resolved: DataFrame) -> DataFrame:
     Built from the same in-row offsets as :func:`stop_times`, so no window or
     self-join over the stop-times table is needed.
     """
-    jp = resolvable_journeys(resolved).where(F.size("p.links") > 0)
+    jp = _timed(resolved)
     j, p = F.col("j"), F.col("p")
-    offsets = _offsets(j["departure_seconds"], _run_times(j, p))
-    refs = F.transform(p["visits"], lambda v: v["stop_ref"])
+    offsets = F.col("offsets")
     hops = F.transform(
         F.sequence(F.lit(1), F.size(p["links"])),
         lambda k: F.struct(
             (k - 1).alias("from_pos"),
-            F.element_at(refs, k).alias("from_ref"),
-            F.element_at(refs, k + 1).alias("to_ref"),
+            F.element_at(p["visits"], k)["stop_ref"].alias("from_ref"),
+            F.element_at(p["visits"], k + 1)["stop_ref"].alias("to_ref"),
             (F.element_at(offsets, k + 1) - F.element_at(offsets, k)).alias("seconds"),
         ),
     )

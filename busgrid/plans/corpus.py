@@ -37,14 +37,26 @@ ERROR_COLUMNS = ["path", "member", "stage", "item", "reason"]
 class Corpus:
     """All derived tables of one folder of inputs (``<folder>/<table>.parquet``)."""
 
-    def __init__(self, spark: SparkSession, folder: str, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        store: TableStore | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
+        """Inputs come from ``<folder>/<table>.parquet``, or from ``tables`` by name."""
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = folder.rstrip("/") if folder else None
         self.store = store or TableStore(spark)
+        self.tables = dict(tables or {})
 
     # --- inputs -------------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
+        if self.folder is None:
+            raise KeyError(f"no input table {name!r}")
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     @property
@@ -125,6 +137,11 @@ class Corpus:
     def stop_times(self) -> DataFrame:
         return self.store.write(st.stop_times(self.resolved), "stop_times")
 
+    @cached_property
+    def hops(self) -> DataFrame:
+        """Consecutive stop pairs of every journey with their scheduled time."""
+        return self.store.write(st.journey_hops(self.resolved), "hops")
+
     @cached_property
     def declared_stops(self) -> DataFrame:
         return st.declared_stops(self.resolved)
