@@ -147,8 +147,8 @@ def _departure_seconds(text: Column) -> Column:
     return F.when(d.rlike(_DEPARTURE), part(1) * 3600 + part(2) * 60 + part(3))
 
 
-def _journeys(t: Column, patterns: Column) -> Column:
-    vjs = F.coalesce(t["VehicleJourneys"]["VehicleJourney"], F.array())
+def _journeys(vehicle_journeys: Column, patterns: Column) -> Column:
+    vjs = F.coalesce(vehicle_journeys, F.array())
 
     def journey(v: Column, i: Column) -> Column:
         ref = F.trim(v["JourneyPatternRef"])
@@ -169,28 +169,43 @@ def _journeys(t: Column, patterns: Column) -> Column:
     return F.transform(vjs, journey)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column evaluated once per row.
+
+    Catalyst merges adjacent projections and would inline a costly array
+    expression into each lambda that reads it (once per journey instead of
+    once per document). A one-element ``inline`` is a generator, which
+    projections are never merged across, so the columns are computed here once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def resolve_documents(documents: DataFrame) -> DataFrame:
     """Per document: declared stops, resolved patterns and journeys, as arrays.
 
     Input: parsed documents with ``doc_id``, ``path``, ``member`` and ``txc``.
     """
     t = F.col("txc")
-    base = documents.select("doc_id", "path", "member", _stops(t).alias("stops_all"), "txc")
-    base = base.select(
-        "doc_id",
-        "path",
-        "member",
-        "stops_all",
-        _patterns(t, F.col("stops_all")).alias("patterns"),
-        "txc",
+    base = computed_once(documents.select("doc_id", "path", "member", _stops(t).alias("stops_all"), "txc"))
+    base = computed_once(
+        base.select(
+            "doc_id",
+            "path",
+            "member",
+            "stops_all",
+            _patterns(t, F.col("stops_all")).alias("patterns"),
+            F.col("txc.VehicleJourneys.VehicleJourney").alias("vjs"),
+        )
     )
-    return base.select(
-        "doc_id",
-        "path",
-        "member",
-        _dedupe_last(F.col("stops_all"), "stop_ref").alias("stops"),
-        "patterns",
-        _journeys(t, F.col("patterns")).alias("journeys"),
+    return computed_once(
+        base.select(
+            "doc_id",
+            "path",
+            "member",
+            _dedupe_last(F.col("stops_all"), "stop_ref").alias("stops"),
+            "patterns",
+            _journeys(F.col("vjs"), F.col("patterns")).alias("journeys"),
+        )
     )
 
 
@@ -322,8 +337,10 @@ def _timed(resolved: DataFrame) -> DataFrame:
     """
     jp = resolvable_journeys(resolved).where(F.size("p.links") > 0)
     j, p = F.col("j"), F.col("p")
-    with_runs = jp.select("doc_id", "j", "p", _run_times(j, p).alias("runs"))
-    return with_runs.select("doc_id", "j", "p", "runs", _offsets(j["departure_seconds"], F.col("runs")).alias("offsets"))
+    with_runs = computed_once(jp.select("doc_id", "j", "p", _run_times(j, p).alias("runs")))
+    return computed_once(
+        with_runs.select("doc_id", "j", "p", "runs", _offsets(j["departure_seconds"], F.col("runs")).alias("offsets"))
+    )
 
 
 def _offsets(departure: Column, runs: Column) -> Column:

@@ -17,6 +17,7 @@ document to its stop times is narrow.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,10 @@ from busgrid.storage import TableStore
 
 ERROR_COLUMNS = ["path", "member", "stage", "item", "reason"]
 
+# Raw XML bytes per task for the CPU-heavy parse and id resolution. Parsed
+# documents are several times larger in memory than their text.
+BYTES_PER_PARTITION = 16 * 1024 * 1024
+
 
 class Corpus:
     """All derived tables of one folder of inputs (``<folder>/<table>.parquet``)."""
@@ -79,13 +84,24 @@ class Corpus:
 
     # --- documents ----------------------------------------------------------------
 
+    @cached_property
+    def partitions(self) -> int:
+        """Task count for document-level stages, from the landed bytes.
+
+        Reads only the ``length`` column. At least two tasks per core, so the
+        parse is never squeezed onto a few cores when files are small.
+        """
+        total = self.landed_files.agg(F.sum("length")).first()[0] or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(2 * cores, math.ceil(total / BYTES_PER_PARTITION))
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Every XML document (bare or archive member), parsed or marked malformed.
 
         Archive errors are written alongside as their own table.
         """
-        xml_files, archive_errors = landing.expand_archives(self.landed_files)
+        xml_files, archive_errors = landing.expand_archives(self.landed_files, self.partitions)
         parsed = docs.parse_xml(xml_files)
         table = self.store.write(parsed, "documents")
         self._archive_errors = self.store.write(archive_errors, "archive_errors")
@@ -109,7 +125,8 @@ class Corpus:
     def current_documents(self) -> DataFrame:
         """Parsed current documents (one per dataset and file name)."""
         keep = self.current.select("doc_id")
-        return self.store.write(self.documents.join(keep, "doc_id", "left_semi"), "current_document_bodies")
+        bodies = self.documents.join(keep, "doc_id", "left_semi").repartition(self.partitions, "doc_id")
+        return self.store.write(bodies, "current_document_bodies")
 
     @cached_property
     def selected_documents(self) -> DataFrame:

@@ -30,13 +30,17 @@ def payload_kind(path: Column) -> Column:
     return F.when(p.endswith(".zip"), "zip").when(p.endswith(".xml"), "xml").otherwise("unsupported")
 
 
-def distinct_landings(files: DataFrame) -> DataFrame:
+def distinct_landings(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per landed path; exact re-deliveries of a path collapse.
 
     Rows equal in path are copies, so any one of them stands for the path. The
     shuffle this needs is keyed by path, which also spreads one large dataset's
-    files over many tasks for the parsing that follows.
+    files over many tasks for the parsing that follows. With ``partitions`` the
+    shuffle has exactly that many tasks (adaptive execution keeps an explicit
+    count), sized by the caller to the bytes to parse.
     """
+    if partitions:
+        files = files.repartition(partitions, "path")
     return files.dropDuplicates(["path"])
 
 
@@ -114,14 +118,14 @@ def archive_members(zips: DataFrame) -> DataFrame:
     return zips.select("path", "dataset_id", "landed_at", "content").mapInArrow(_expand_batches, ARCHIVE_MEMBER)
 
 
-def expand_archives(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def expand_archives(files: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Turn landed files into XML documents.
 
     Returns ``(documents, archive_errors)``. A document row holds ``doc_id``
     (the path, or path '!' member), the path, member, dataset id, landing time,
     stored byte size and the raw bytes.
     """
-    landed = distinct_landings(files).withColumn("kind", payload_kind(F.col("path")))
+    landed = distinct_landings(files, partitions).withColumn("kind", payload_kind(F.col("path")))
     bare = landed.where(F.col("kind") == "xml").select(
         F.col("path").alias("doc_id"),
         "path",
