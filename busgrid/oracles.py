@@ -7,4 +7,22 @@ parse XML or zip archives are checked by tests on hand-built documents.
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from busgrid.sources import catalogue, landing, register
+
+ORACLE_SQL: dict[str, str] = {
+    "ingest_catalogue": catalogue.CATALOGUE_SQL,
+    "catalogue_area_codes": catalogue.CATALOGUE_AREA_CODES_SQL,
+    "operator_count": catalogue.PUBLISHED_OPERATOR_COUNT_SQL,
+    "red_quality_datasets": catalogue.RED_QUALITY_SQL,
+    "low_quality_datasets": catalogue.LOW_QUALITY_SQL,
+    "page_catalogue": catalogue.PAGE_SQL,
+    "catalogue_history": catalogue.CATALOGUE_HISTORY_SQL,
+    "stream_catalogue_snapshot": f"SELECT id, status, dq_score, dq_rag, standard_compliance FROM ({catalogue.CATALOGUE_SQL})",
+    "ingest_register": register.REGISTER_SQL,
+    "register_licences": register.REGISTER_LICENCES_SQL,
+    "read_area_lookup": register.AREA_LOOKUP_SQL,
+    "read_stop_gazetteer": register.STOP_GAZETTEER_SQL,
+    "classify_payloads": landing.CLASSIFY_PAYLOADS_SQL,
+    "duplicate_file_deliveries": landing.DUPLICATE_DELIVERIES_SQL,
+    "stream_daily_landings": landing.DAILY_LANDINGS_SQL,
+}

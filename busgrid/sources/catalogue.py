@@ -122,3 +122,85 @@ def catalogue_history(pages: DataFrame) -> DataFrame:
 def selected_catalogue(catalogue: DataFrame) -> DataFrame:
     """Datasets a default extraction downloads: published and standard-compliant."""
     return catalogue.where((F.col("status") == "published") & (F.col("standard_compliance") == F.lit(True)))
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements of what the catalogue jobs return, over the input tables
+# registered as views under their names. Tests compare the jobs with them.
+
+CATALOGUE_SQL = """
+WITH pages AS (
+  SELECT page_url, fetched_at, body FROM catalogue_pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON, '$.results') = 'ARRAY'
+),
+entries AS (
+  SELECT page_url, fetched_at, unnest(json_extract(body::JSON, '$.results[*]')) AS e,
+         unnest(range(json_array_length(body::JSON, '$.results')::BIGINT)) AS pos
+  FROM pages
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY (e->>'id')::BIGINT ORDER BY fetched_at DESC, pos DESC, page_url DESC) AS rn
+  FROM entries WHERE e->>'id' IS NOT NULL
+)
+SELECT (e->>'id')::BIGINT AS id, e->>'url' AS url, e->>'name' AS name, e->>'operator_name' AS operator_name,
+       e->>'description' AS description, e->>'comment' AS comment, e->>'status' AS status,
+       e->>'extension' AS filetype,
+       TRY_CAST(regexp_replace(trim(e->>'dq_score'), '%$', '') AS DOUBLE) AS dq_score,
+       e->>'dq_rag' AS dq_rag, TRY_CAST(e->>'standard_compliance' AS BOOLEAN) AS standard_compliance,
+       from_json(e->'nocs', '["VARCHAR"]') AS nocs,
+       list_transform(from_json(e->'admin_areas', '[{"atco_code":"VARCHAR"}]'), lambda a: a.atco_code) AS admin_area_codes,
+       COALESCE(json_array_length(e->'localities'), 0)::INT AS locality_count
+FROM ranked WHERE rn = 1
+"""
+
+CATALOGUE_AREA_CODES_SQL = f"""
+SELECT DISTINCT atco_code FROM (SELECT unnest(admin_area_codes) AS atco_code FROM ({CATALOGUE_SQL}))
+WHERE atco_code IS NOT NULL
+"""
+
+PUBLISHED_OPERATOR_COUNT_SQL = f"""
+SELECT COUNT(DISTINCT operator_name) AS operators FROM ({CATALOGUE_SQL})
+WHERE status = 'published' AND standard_compliance
+"""
+
+RED_QUALITY_SQL = f"""
+WITH red AS (SELECT * FROM ({CATALOGUE_SQL}) WHERE status = 'published' AND standard_compliance AND dq_rag = 'red')
+SELECT id, operator_name, dq_score, COUNT(*) OVER () AS red_datasets,
+       (SELECT COUNT(DISTINCT operator_name) FROM red) AS red_operators
+FROM red
+"""
+
+LOW_QUALITY_SQL = f"""
+WITH low AS (SELECT * FROM ({CATALOGUE_SQL}) WHERE status = 'published' AND standard_compliance AND dq_score < 90)
+SELECT id, operator_name, dq_score, COUNT(*) OVER () AS low_datasets,
+       (SELECT COUNT(DISTINCT operator_name) FROM low) AS low_operators
+FROM low
+"""
+
+PAGE_SQL = f"""
+SELECT id, (row_number() OVER (ORDER BY id) - 20)::INT AS page_position FROM ({CATALOGUE_SQL})
+QUALIFY row_number() OVER (ORDER BY id) BETWEEN 21 AND 120
+"""
+
+CATALOGUE_HISTORY_SQL = """
+WITH pages AS (
+  SELECT page_url, fetched_at, body FROM catalogue_pages
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON, '$.results') = 'ARRAY'
+),
+entries AS (
+  SELECT page_url, fetched_at, unnest(json_extract(body::JSON, '$.results[*]')) AS e,
+         unnest(range(json_array_length(body::JSON, '$.results')::BIGINT)) AS pos
+  FROM pages
+),
+per_fetch AS (
+  SELECT (e->>'id')::BIGINT AS id, fetched_at, e->>'status' AS status,
+         TRY_CAST(regexp_replace(trim(e->>'dq_score'), '%$', '') AS DOUBLE) AS dq_score, e->>'dq_rag' AS dq_rag
+  FROM entries WHERE e->>'id' IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY (e->>'id')::BIGINT, fetched_at ORDER BY pos DESC, page_url DESC) = 1
+)
+SELECT id, fetched_at, status, dq_score, dq_rag,
+       CASE WHEN lag(fetched_at) OVER w IS NULL THEN NULL
+            ELSE (lag(status) OVER w IS DISTINCT FROM status) OR (lag(dq_score) OVER w IS DISTINCT FROM dq_score)
+                 OR (lag(dq_rag) OVER w IS DISTINCT FROM dq_rag) END AS changed
+FROM per_fetch WINDOW w AS (PARTITION BY id ORDER BY fetched_at)
+"""

@@ -199,3 +199,26 @@ def decode_xml(content: Column) -> Column:
         .when(declared.isin("UTF-16BE", "UTF-16"), _utf16(content, 1, "UTF-16BE"))
         .otherwise(_utf8(content))
     )
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements of what the landing-table jobs return.
+
+CLASSIFY_PAYLOADS_SQL = """
+SELECT path, any_value(dataset_id) AS dataset_id,
+       CASE WHEN lower(path) LIKE '%.zip' THEN 'zip' WHEN lower(path) LIKE '%.xml' THEN 'xml'
+            ELSE 'unsupported' END AS kind,
+       any_value(length) AS length
+FROM txc_files GROUP BY path
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT path, COUNT(*) AS deliveries, MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at,
+       COUNT(DISTINCT md5(content)) = 1 AS same_content
+FROM txc_files GROUP BY path HAVING COUNT(*) > 1
+"""
+
+DAILY_LANDINGS_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, dataset_id, COUNT(*) AS files, SUM(length) AS bytes
+FROM txc_files GROUP BY ALL
+"""

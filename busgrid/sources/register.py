@@ -61,3 +61,22 @@ def read_area_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_stop_gazetteer(stops: DataFrame) -> DataFrame:
     """National stops cut to id, name and coordinates; every status is kept."""
     return stops.select("atco_code", "common_name", "longitude", "latitude")
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements of what the register and lookup jobs return.
+
+REGISTER_SQL = """
+SELECT DISTINCT replace(reg_no, '/', ':') AS service_code, reg_no, service_number, op_name, lic_no,
+       auth_description, variation_number, registration_status, service_type_description, start_point,
+       finish_point, via, effective_date, received_date
+FROM service_register
+"""
+
+REGISTER_LICENCES_SQL = f"""
+SELECT service_code, split_part(service_code, ':', 1) AS licence FROM ({REGISTER_SQL})
+"""
+
+AREA_LOOKUP_SQL = "SELECT auth_description, area_name, atco_area_code FROM authority_areas"
+
+STOP_GAZETTEER_SQL = "SELECT atco_code, common_name, longitude, latitude FROM stop_points"
