@@ -12,6 +12,7 @@ from busgrid.sources import catalogue, landing, register
 ORACLE_SQL: dict[str, str] = {
     "ingest_catalogue": catalogue.CATALOGUE_SQL,
     "catalogue_area_codes": catalogue.CATALOGUE_AREA_CODES_SQL,
+    "filter_catalogue": catalogue.FILTER_CATALOGUE_SQL,
     "operator_count": catalogue.PUBLISHED_OPERATOR_COUNT_SQL,
     "red_quality_datasets": catalogue.RED_QUALITY_SQL,
     "low_quality_datasets": catalogue.LOW_QUALITY_SQL,

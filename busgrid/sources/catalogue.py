@@ -128,7 +128,7 @@ def selected_catalogue(catalogue: DataFrame) -> DataFrame:
 # DuckDB statements of what the catalogue jobs return, over the input tables
 # registered as views under their names. Tests compare the jobs with them.
 
-CATALOGUE_SQL = """
+LATEST_ENTRIES_SQL = """
 WITH pages AS (
   SELECT page_url, fetched_at, body FROM catalogue_pages
   WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON, '$.results') = 'ARRAY'
@@ -137,20 +137,38 @@ entries AS (
   SELECT page_url, fetched_at, unnest(json_extract(body::JSON, '$.results[*]')) AS e,
          unnest(range(json_array_length(body::JSON, '$.results')::BIGINT)) AS pos
   FROM pages
-),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY (e->>'id')::BIGINT ORDER BY fetched_at DESC, pos DESC, page_url DESC) AS rn
-  FROM entries WHERE e->>'id' IS NOT NULL
 )
+SELECT e FROM entries WHERE e->>'id' IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY (e->>'id')::BIGINT ORDER BY fetched_at DESC, pos DESC, page_url DESC) = 1
+"""
+
+CATALOGUE_SQL = f"""
 SELECT (e->>'id')::BIGINT AS id, e->>'url' AS url, e->>'name' AS name, e->>'operator_name' AS operator_name,
        e->>'description' AS description, e->>'comment' AS comment, e->>'status' AS status,
        e->>'extension' AS filetype,
        TRY_CAST(regexp_replace(trim(e->>'dq_score'), '%$', '') AS DOUBLE) AS dq_score,
        e->>'dq_rag' AS dq_rag, TRY_CAST(e->>'standard_compliance' AS BOOLEAN) AS standard_compliance,
        from_json(e->'nocs', '["VARCHAR"]') AS nocs,
-       list_transform(from_json(e->'admin_areas', '[{"atco_code":"VARCHAR"}]'), lambda a: a.atco_code) AS admin_area_codes,
+       list_transform(from_json(e->'admin_areas', '[{{"atco_code":"VARCHAR"}}]'), lambda a: a.atco_code) AS admin_area_codes,
        COALESCE(json_array_length(e->'localities'), 0)::INT AS locality_count
-FROM ranked WHERE rn = 1
+FROM ({LATEST_ENTRIES_SQL})
+"""
+
+# Status 'published', search 'bus', no limit, offset 0, compliant only.
+FILTER_CATALOGUE_SQL = f"""
+WITH cat AS (
+  SELECT (e->>'id')::BIGINT AS id, e->>'name' AS name, e->>'operator_name' AS operator_name,
+         e->>'description' AS description, e->>'status' AS status,
+         TRY_CAST(e->>'standard_compliance' AS BOOLEAN) AS standard_compliance,
+         list_transform(from_json(e->'admin_areas', '[{{"name":"VARCHAR"}}]'), lambda a: a.name) AS area_names
+  FROM ({LATEST_ENTRIES_SQL})
+)
+SELECT id, name, operator_name, status, standard_compliance FROM cat
+WHERE status = 'published'
+  AND (COALESCE(contains(lower(name), 'bus'), false) OR COALESCE(contains(lower(description), 'bus'), false)
+       OR COALESCE(contains(lower(operator_name), 'bus'), false)
+       OR COALESCE(list_bool_or(list_transform(area_names, lambda n: COALESCE(contains(lower(n), 'bus'), false))), false))
+  AND standard_compliance IS TRUE
 """
 
 CATALOGUE_AREA_CODES_SQL = f"""
