@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options that keep leading/trailing spaces and tell empty strings from nulls.
+# Options that keep leading/trailing spaces and tell empty strings from nulls:
+# a null is written as \N and an empty string as "".
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "escape": '"',
     "multiLine": "true",
 }
