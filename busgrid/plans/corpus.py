@@ -125,7 +125,11 @@ class Corpus:
     def current_documents(self) -> DataFrame:
         """Parsed current documents (one per dataset and file name)."""
         keep = self.current.select("doc_id")
-        bodies = self.documents.join(keep, "doc_id", "left_semi").repartition(self.partitions, "doc_id")
+        bodies = join_small(self.documents, keep, "doc_id", "left_semi")
+        if bodies.rdd.getNumPartitions() < self.partitions:
+            # Only small inputs split into fewer read tasks than cores; spreading
+            # them costs a shuffle of little data. Large inputs keep their splits.
+            bodies = bodies.repartition(self.partitions, "doc_id")
         return self.store.write(bodies, "current_document_bodies")
 
     @cached_property
