@@ -130,34 +130,7 @@ def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Revisions landed per file and whether an older one arrived after a newer one.
-
-    ``out_of_order`` compares each version with the highest revision among
-    versions that landed strictly earlier, found with a running max per file.
-    """
-    from pyspark.sql import Window
-
-    v = docs.versioned(corpus(spark, folder).documents)
-    per_time = v.groupBy("dataset_id", "file_key", "landed_at").agg(
-        F.min("revision").alias("min_rev"), F.max("revision").alias("max_rev")
-    )
-    w = Window.partitionBy("dataset_id", "file_key").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    late = per_time.withColumn("earlier_max", F.max("max_rev").over(w)).groupBy("dataset_id", "file_key").agg(
-        F.max(F.col("min_rev") < F.col("earlier_max")).alias("ooo")
-    )
-    stats = v.groupBy("dataset_id", "file_key").agg(
-        F.count_distinct("doc_id").cast("bigint").alias("versions"),
-        F.min("revision").alias("min_revision"),
-        F.max("revision").alias("max_revision"),
-    )
-    return stats.join(late, ["dataset_id", "file_key"]).select(
-        "dataset_id",
-        "file_key",
-        "versions",
-        "min_revision",
-        "max_revision",
-        F.coalesce("ooo", F.lit(False)).alias("out_of_order"),
-    )
+    return docs.revision_history(corpus(spark, folder).documents)
 
 
 def late_file_report(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:

@@ -8,9 +8,10 @@ entry from the latest fetch wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from busgrid.plans.ordered import previous_row
 from busgrid.schemas import CATALOGUE_PAGE
 
 CATALOGUE_COLUMNS = [
@@ -106,8 +107,10 @@ def catalogue_history(pages: DataFrame) -> DataFrame:
         quality_score(F.col("e.dq_score")).alias("dq_score"),
         F.col("e.dq_rag").alias("dq_rag"),
     )
-    w = Window.partitionBy("id").orderBy("fetched_at")
-    prev = F.lag(F.struct("status", "dq_score", "dq_rag")).over(w)
+    # The previous fetch of each dataset, scanned in chunks so that a dataset
+    # fetched very many times does not land in one task.
+    snap = previous_row(snap, ["id"], "fetched_at", ["status", "dq_score", "dq_rag"], "_prev")
+    prev = F.col("_prev")
     changed = F.when(
         prev.isNotNull(),
         ~(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busgrid.functions.text import file_name_of
+from busgrid.plans.ordered import earlier_max
 from busgrid.schemas import TXC_DOCUMENT, XML_OPTIONS
 from busgrid.sources.landing import decode_xml
 
@@ -121,6 +122,33 @@ def current_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def revision_history(documents: DataFrame) -> DataFrame:
+    """Revisions landed per file and whether an older one arrived after a newer one.
+
+    ``out_of_order`` compares the lowest revision landed at each time with the
+    highest revision among versions that landed strictly earlier. That running
+    max is scanned in chunks, so a file delivered very many times is spread
+    over several tasks instead of one.
+    """
+    v = versioned(documents)
+    keys = ["dataset_id", "file_key"]
+    per_time = v.groupBy(*keys, "landed_at").agg(F.min("revision").alias("min_rev"), F.max("revision").alias("max_rev"))
+    scanned = earlier_max(per_time, keys, "landed_at", "max_rev", "earlier_max")
+    late = scanned.groupBy(*keys).agg(F.max(F.col("min_rev") < F.col("earlier_max")).alias("ooo"))
+    stats = v.groupBy(*keys).agg(
+        F.count_distinct("doc_id").cast("bigint").alias("versions"),
+        F.min("revision").alias("min_revision"),
+        F.max("revision").alias("max_revision"),
+    )
+    return stats.join(late, keys).select(
+        *keys,
+        "versions",
+        "min_revision",
+        "max_revision",
+        F.coalesce("ooo", F.lit(False)).alias("out_of_order"),
+    )
+
+
 def merge_current(existing: DataFrame, arriving: DataFrame) -> DataFrame:
     """Upsert newly arrived versions into a current-documents table.
 

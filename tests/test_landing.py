@@ -110,3 +110,45 @@ def test_merge_in_any_batch_order_equals_one_pass(spark):
         state = docs.merge_current(state, spark.createDataFrame([r], versions.schema))
     assert sorted(tuple(r) for r in state.collect()) == one_pass
     assert {r[1]: r[2] for r in one_pass} == {"a.xml": "d2", "b.xml": "d5"}
+
+
+def _brute_revision_history(rows):
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["dataset_id"], r["file_key"]), []).append(r)
+    out = {}
+    for key, g in groups.items():
+        late = any(b["revision"] < a["revision"] and b["landed_at"] > a["landed_at"] for a in g for b in g)
+        revs = [r["revision"] for r in g]
+        out[key] = (len({r["doc_id"] for r in g}), min(revs), max(revs), late)
+    return out
+
+
+def test_revision_history_matches_pairwise_check_with_a_hot_file(spark):
+    from datetime import timedelta
+
+    base = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    files = []
+    # One file delivered many times, revisions rising except one late older copy.
+    for i in range(40):
+        rev = 2 if i == 31 else i + 3
+        text = variant(('RevisionNumber="3"', f'RevisionNumber="{rev}"'))
+        files.append((f"landing/dataset_id=1/h{i:03d}/hot.xml", 1, text.encode(), base + timedelta(hours=i)))
+    # A file always in order, one with a repeated revision, one without a number.
+    files += [
+        ("landing/dataset_id=1/a1/calm.xml", 1, GOLDEN.encode(), base),
+        ("landing/dataset_id=1/a2/calm.xml", 1, variant(('RevisionNumber="3"', 'RevisionNumber="4"')).encode(), base + timedelta(days=1)),
+        ("landing/dataset_id=1/b1/same.xml", 1, GOLDEN.encode(), base),
+        ("landing/dataset_id=1/b2/SAME.xml", 1, GOLDEN.encode(), base + timedelta(days=2)),
+        ("landing/dataset_id=1/c1/bare.xml", 1, variant(('RevisionNumber="3"', 'RevisionNumber="x"')).encode(), base),
+    ]
+    c = corpus_of(spark, files)
+    expected = _brute_revision_history(docs.versioned(c.documents).collect())
+    got = {
+        (r["dataset_id"], r["file_key"]): (r["versions"], r["min_revision"], r["max_revision"], r["out_of_order"])
+        for r in docs.revision_history(c.documents).collect()
+    }
+    assert got == expected
+    assert got[(1, "hot.xml")] == (40, 2, 42, True)
+    assert got[(1, "calm.xml")][3] is False
+    assert got[(1, "bare.xml")] == (1, -1, -1, False)
