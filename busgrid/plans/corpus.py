@@ -10,9 +10,11 @@ as Parquet stage tables under the shared checkpoint folder:
 
 Each written table cuts lineage, so an executor lost late in a run only costs
 the stage it was working on, and every report reads the stage tables instead
-of parsing XML again. Shuffles: one keyed by path to collapse re-deliveries,
-one keyed by doc id to keep current versions; everything from a selected
-document to its stop times is narrow.
+of parsing XML again. Shuffles: one keyed by path to collapse re-deliveries
+(sized by the landed bytes), one that spreads archive members over the parse
+tasks, one keyed by file to keep current versions; everything from a selected
+document to its stop times is narrow. Archives are opened once: their
+failures are rows of the parsed-documents table.
 """
 
 from __future__ import annotations
@@ -96,21 +98,22 @@ class Corpus:
         return max(2 * cores, math.ceil(total / BYTES_PER_PARTITION))
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Every XML document (bare or archive member), parsed or marked malformed.
+    def parsed_with_errors(self) -> DataFrame:
+        """Every landed XML document parsed (or marked malformed), plus archive failures.
 
-        Archive errors are written alongside as their own table.
+        Archives are opened once: their failures are rows of the same table.
         """
-        xml_files, archive_errors = landing.expand_archives(self.landed_files, self.partitions)
-        parsed = docs.parse_xml(xml_files)
-        table = self.store.write(parsed, "documents")
-        self._archive_errors = self.store.write(archive_errors, "archive_errors")
-        return table
+        xml_files = landing.landed_xml(self.landed_files, self.partitions)
+        return self.store.write(docs.parse_xml(xml_files), "documents")
+
+    @property
+    def parsed(self) -> DataFrame:
+        """Every XML document (bare or archive member), parsed or marked malformed."""
+        return docs.without_archive_errors(self.parsed_with_errors)
 
     @property
     def archive_errors(self) -> DataFrame:
-        _ = self.parsed
-        return self._archive_errors
+        return docs.archive_errors(self.parsed_with_errors)
 
     @property
     def documents(self) -> DataFrame:
@@ -188,7 +191,7 @@ class Corpus:
         parts = [
             landing.unsupported_files(self.landed_files),
             self.archive_errors,
-            docs.malformed_errors(self.parsed),
+            docs.malformed_errors(self.parsed_with_errors),
             sl.empty_documents(self.current_documents),
             st.unresolved_journeys(st.resolve_documents(self.current_documents)),
         ]

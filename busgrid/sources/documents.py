@@ -23,22 +23,49 @@ DOCUMENT_KEYS = ["doc_id", "path", "member", "dataset_id", "landed_at", "byte_si
 def parse_xml(xml_files: DataFrame) -> DataFrame:
     """Decode and parse each document; the result still holds malformed ones.
 
-    ``txc`` is null for a malformed document and ``error`` says why.
+    ``txc`` is null for a malformed document and ``error`` says why. Rows that
+    carry an ``archive_error`` (no content) pass through unparsed, keeping it.
     """
+    from_archive = "archive_error" in xml_files.columns
+    failed = F.col("archive_error") if from_archive else F.lit(None).cast("string")
     parsed = xml_files.select(
         *DOCUMENT_KEYS,
+        failed.alias("archive_error"),
         F.from_xml(decode_xml(F.col("content")), TXC_DOCUMENT, XML_OPTIONS).alias("txc"),
     )
     malformed = F.col("txc").isNull() | F.col("txc._corrupt_record").isNotNull()
-    return parsed.select(
+    cols = [
         *DOCUMENT_KEYS,
         F.when(~malformed, F.col("txc").dropFields("_corrupt_record")).alias("txc"),
-        F.when(malformed, F.lit("not well-formed XML")).alias("error"),
+        F.when(F.col("archive_error").isNotNull(), F.col("archive_error"))
+        .when(malformed, F.lit("not well-formed XML"))
+        .alias("error"),
+    ]
+    if from_archive:
+        cols.append("archive_error")
+    return parsed.select(*cols)
+
+
+def without_archive_errors(parsed: DataFrame) -> DataFrame:
+    """The document rows of a parse (well-formed or malformed), archive failures left out."""
+    if "archive_error" not in parsed.columns:
+        return parsed
+    return parsed.where(F.col("archive_error").isNull()).drop("archive_error")
+
+
+def archive_errors(parsed: DataFrame) -> DataFrame:
+    """Ingest errors for unreadable archives and archive members."""
+    return parsed.where(F.col("archive_error").isNotNull()).select(
+        "path",
+        "member",
+        F.lit("archive").alias("stage"),
+        F.lit(None).cast("int").alias("item"),
+        F.col("archive_error").alias("reason"),
     )
 
 
 def malformed_errors(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("txc").isNull()).select(
+    return without_archive_errors(parsed).where(F.col("txc").isNull()).select(
         "path",
         "member",
         F.lit("malformed").alias("stage"),

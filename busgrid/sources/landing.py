@@ -118,12 +118,14 @@ def archive_members(zips: DataFrame) -> DataFrame:
     return zips.select("path", "dataset_id", "landed_at", "content").mapInArrow(_expand_batches, ARCHIVE_MEMBER)
 
 
-def expand_archives(files: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Turn landed files into XML documents.
-
-    Returns ``(documents, archive_errors)``. A document row holds ``doc_id``
-    (the path, or path '!' member), the path, member, dataset id, landing time,
-    stored byte size and the raw bytes.
+def landed_xml(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Turn landed files into XML documents, in one pass over the archives.
+
+    A document row holds ``doc_id`` (the path, or path '!' member), the path,
+    member, dataset id, landing time, stored byte size and the raw bytes, with
+    a null ``archive_error``. An unreadable archive or member gives a row with
+    no content and the reason in ``archive_error``, so archives are opened
+    once and their errors travel with the documents.
     """
     landed = distinct_landings(files, partitions).withColumn("kind", payload_kind(F.col("path")))
     bare = landed.where(F.col("kind") == "xml").select(
@@ -134,25 +136,25 @@ def expand_archives(files: DataFrame, partitions: int | None = None) -> tuple[Da
         "landed_at",
         F.octet_length("content").cast("bigint").alias("byte_size"),
         "content",
+        F.lit(None).cast("string").alias("archive_error"),
     )
     members = archive_members(landed.where(F.col("kind") == "zip"))
-    from_zip = members.where(F.col("error").isNull()).select(
-        F.concat(F.col("path"), F.lit("!"), F.col("member")).alias("doc_id"),
+    from_zip = members.select(
+        F.when(F.col("error").isNull(), F.concat(F.col("path"), F.lit("!"), F.col("member"))).alias("doc_id"),
         "path",
         "member",
         "dataset_id",
         "landed_at",
         "byte_size",
         "content",
+        F.col("error").alias("archive_error"),
     )
-    errors = members.where(F.col("error").isNotNull()).select(
-        "path",
-        "member",
-        F.lit("archive").alias("stage"),
-        F.lit(None).cast("int").alias("item"),
-        F.col("error").alias("reason"),
-    )
-    return bare.unionByName(from_zip), errors
+    if partitions:
+        # One archive is opened by one task, but its members are spread over
+        # all parse tasks, so a dataset shipped as one huge archive does not
+        # leave a single task parsing all of it.
+        from_zip = from_zip.repartition(partitions, "path", "member")
+    return bare.unionByName(from_zip)
 
 
 def unsupported_files(files: DataFrame) -> DataFrame:
