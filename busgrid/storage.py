@@ -21,18 +21,18 @@ def shared_root(spark: SparkSession) -> str:
     folder gets a scratch folder of its own; on a cluster the setting is
     required, because executors must share what is written.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="busgrid-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: stage tables need a shared folder "
             "that every executor can read and write"
         )
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() (used by the iterative graph jobs) writes here.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
