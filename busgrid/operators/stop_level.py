@@ -344,10 +344,15 @@ def _timed(resolved: DataFrame) -> DataFrame:
 
 
 def _offsets(departure: Column, runs: Column) -> Column:
-    """Departure plus the cumulative run time before each of the n+1 visits."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size(runs)),
-        lambda k: departure + F.aggregate(F.slice(runs, 1, k), F.lit(0).cast("bigint"), lambda a, x: a + x),
+    """Departure plus the cumulative run time before each of the n+1 visits.
+
+    One pass over the run times: each step appends the last offset plus the
+    next run time.
+    """
+    return F.aggregate(
+        runs,
+        F.array(departure.cast("bigint")),
+        lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)),
     )
 
 
@@ -389,19 +394,36 @@ def stop_times(resolved: DataFrame) -> DataFrame:
     j, p = F.col("j"), F.col("p")
     label = journey_day_label(F.coalesce(j["profile"], p["service_profile"]), p["service_profile"])
     visits = F.arrays_zip(p["visits"].alias("v"), F.col("offsets").alias("offset_seconds"))
-    rows = jp.select(
-        "doc_id",
-        j["journey_pos"].cast("int").alias("journey_pos"),
-        j["vehicle_journey_code"].alias("vehicle_journey_code"),
-        j["journey_code"].alias("journey_code"),
-        j["line"].alias("line"),
-        p["route_ref"].alias("route_ref"),
-        p["pattern_id"].alias("pattern_id"),
-        p["direction"].alias("direction"),
-        p["service_code"].alias("service_code"),
-        label.alias("operating_days"),
-        F.explode(visits).alias("x"),
+    # Journey-level fields are computed once per journey, before the explode:
+    # in the same projection as the generator they would be evaluated, and the
+    # whole journey and pattern structs copied, once per visit.
+    journey_fields = [
+        "journey_pos",
+        "vehicle_journey_code",
+        "journey_code",
+        "line",
+        "route_ref",
+        "pattern_id",
+        "direction",
+        "service_code",
+        "operating_days",
+    ]
+    per_journey = computed_once(
+        jp.select(
+            "doc_id",
+            j["journey_pos"].cast("int").alias("journey_pos"),
+            j["vehicle_journey_code"].alias("vehicle_journey_code"),
+            j["journey_code"].alias("journey_code"),
+            j["line"].alias("line"),
+            p["route_ref"].alias("route_ref"),
+            p["pattern_id"].alias("pattern_id"),
+            p["direction"].alias("direction"),
+            p["service_code"].alias("service_code"),
+            label.alias("operating_days"),
+            visits.alias("visits"),
+        )
     )
+    rows = per_journey.select("doc_id", *journey_fields, F.explode("visits").alias("x"))
     return rows.select(
         "doc_id",
         "journey_pos",
