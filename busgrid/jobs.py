@@ -270,9 +270,7 @@ def timetable_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_timetables(spark: SparkSession, folder: str) -> DataFrame:
-    c = corpus(spark, folder)
-    headers = tt.timetable_headers(st.journeys_with_days(c.resolved))
-    return tt.build_timetables(c.stop_times, headers, c.declared_stops)
+    return corpus(spark, folder).timetables
 
 
 def filter_timetables(spark: SparkSession, folder: str, text: str = "PF1000001:1") -> DataFrame:

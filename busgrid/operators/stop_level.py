@@ -183,15 +183,15 @@ def computed_once(df: DataFrame) -> DataFrame:
 def resolve_documents(documents: DataFrame) -> DataFrame:
     """Per document: declared stops, resolved patterns and journeys, as arrays.
 
-    Input: parsed documents with ``doc_id``, ``path``, ``member`` and ``txc``.
+    Input: parsed documents with ``doc_id``, ``path``, ``member`` and ``txc``;
+    ``dataset_id`` is carried along when present.
     """
     t = F.col("txc")
-    base = computed_once(documents.select("doc_id", "path", "member", _stops(t).alias("stops_all"), "txc"))
+    keys = [k for k in ("doc_id", "dataset_id", "path", "member") if k in documents.columns]
+    base = computed_once(documents.select(*keys, _stops(t).alias("stops_all"), "txc"))
     base = computed_once(
         base.select(
-            "doc_id",
-            "path",
-            "member",
+            *keys,
             "stops_all",
             _patterns(t, F.col("stops_all")).alias("patterns"),
             F.col("txc.VehicleJourneys.VehicleJourney").alias("vjs"),
@@ -199,9 +199,7 @@ def resolve_documents(documents: DataFrame) -> DataFrame:
     )
     return computed_once(
         base.select(
-            "doc_id",
-            "path",
-            "member",
+            *keys,
             _dedupe_last(F.col("stops_all"), "stop_ref").alias("stops"),
             "patterns",
             _journeys(F.col("vjs"), F.col("patterns")).alias("journeys"),

@@ -47,13 +47,17 @@ def build_timetables(stop_times: DataFrame, headers: DataFrame, declared: DataFr
     stop times, numbered from 6 after the five header rows; a journey's cell is
     its clock time at the lowest matching visit, or '-'. The stop×journey cross
     product is formed per (document, direction) only, from the grid's own
-    rows and columns.
+    rows and columns. Stop fields are attached to the distinct stop rows
+    before the cross product, so the grid itself is shuffled once, to meet
+    its cells.
     """
     st = stop_times.where(F.col("direction").isin(DIRECTIONS))
     keys = ["doc_id", "direction"]
     stop_rows = st.select(*keys, "sequence_number", "stop_ref").distinct()
     w = Window.partitionBy(*keys).orderBy(F.col("sequence_number").asc_nulls_last(), F.col("stop_ref").asc_nulls_last())
-    stop_rows = stop_rows.withColumn("row_order", (F.row_number().over(w) + 5).cast("int"))
+    stop_rows = stop_rows.withColumn("row_order", (F.row_number().over(w) + 5).cast("int")).join(
+        declared.select("doc_id", "stop_ref", "latitude", "longitude", "common_name"), ["doc_id", "stop_ref"], "left"
+    )
     journeys = st.select(*keys, "journey_pos").distinct()
     cells = st.groupBy(*keys, "sequence_number", "stop_ref", "journey_pos").agg(
         F.min_by("clock_time", "stop_pos").alias("cell")
@@ -61,7 +65,6 @@ def build_timetables(stop_times: DataFrame, headers: DataFrame, declared: DataFr
     grid = (
         stop_rows.join(journeys, keys)
         .join(cells, [*keys, "sequence_number", "stop_ref", "journey_pos"], "left")
-        .join(declared.select("doc_id", "stop_ref", "latitude", "longitude", "common_name"), ["doc_id", "stop_ref"], "left")
         .select(
             *keys,
             "row_order",

@@ -5,8 +5,9 @@ as Parquet stage tables under the shared checkpoint folder:
 
 ``catalogue_pages`` → catalogue → selected datasets
 ``txc_files`` → distinct landings → XML documents → parsed ``documents`` →
-``current_documents`` → ``selected_documents`` → ``service_line_areas`` and
-``stop_times``.
+``current_documents`` → ``resolved_documents`` → (selected) ``stop_times``,
+``hops`` and ``timetables``; ``current_documents`` → ``selected_documents`` →
+``service_line_areas``.
 
 Each written table cuts lineage, so an executor lost late in a run only costs
 the stage it was working on, and every report reads the stage tables instead
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from busgrid.operators import service_lines as sl
 from busgrid.operators import stop_level as st
+from busgrid.operators import timetables as tt
 from busgrid.plans.joins import join_small
 from busgrid.sources import catalogue as cat
 from busgrid.sources import documents as docs
@@ -141,9 +143,21 @@ class Corpus:
         ids = self.selected_catalogue.select(F.col("id").alias("dataset_id"))
         return join_small(self.current_documents, ids, "dataset_id", "left_semi")
 
+    @cached_property
+    def resolved_current(self) -> DataFrame:
+        """Every current document with its ids resolved (stops, patterns, journeys).
+
+        Resolution is the costliest step after parsing and every stop-level
+        job reads it, so it is written once; the error report needs it for
+        all current documents, the extracts for the selected ones.
+        """
+        return self.store.write(st.resolve_documents(self.current_documents), "resolved_documents")
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return st.resolve_documents(self.selected_documents)
+        """Resolved current documents of the selected datasets."""
+        ids = self.selected_catalogue.select(F.col("id").alias("dataset_id"))
+        return join_small(self.resolved_current, ids, "dataset_id", "left_semi")
 
     # --- extracts -----------------------------------------------------------------
 
@@ -166,6 +180,13 @@ class Corpus:
         """Consecutive stop pairs of every journey with their scheduled time."""
         return self.store.write(st.journey_hops(self.resolved), "hops")
 
+    @cached_property
+    def timetables(self) -> DataFrame:
+        """Long-form outbound and inbound grids of every selected document."""
+        headers = tt.timetable_headers(st.journeys_with_days(self.resolved))
+        grids = tt.build_timetables(self.stop_times, headers, self.declared_stops)
+        return self.store.write(grids, "timetables")
+
     @cached_property
     def declared_stops(self) -> DataFrame:
         return st.declared_stops(self.resolved)
@@ -193,7 +214,7 @@ class Corpus:
             self.archive_errors,
             docs.malformed_errors(self.parsed_with_errors),
             sl.empty_documents(self.current_documents),
-            st.unresolved_journeys(st.resolve_documents(self.current_documents)),
+            st.unresolved_journeys(self.resolved_current),
         ]
         out = parts[0].select(*ERROR_COLUMNS)
         for p in parts[1:]:
