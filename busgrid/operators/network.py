@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from busgrid.functions.days import runs_on
 from busgrid.functions.geo import great_circle_m
 from busgrid.plans.joins import join_small
+from busgrid.plans.ordered import previous_row
 
 
 def stop_departure_counts(stop_times: DataFrame) -> DataFrame:
@@ -99,11 +100,17 @@ def first_last_departures(journeys: DataFrame) -> DataFrame:
     )
 
 
-def stop_headways(stop_times: DataFrame) -> DataFrame:
+def stop_headways(stop_times: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Visits and gaps between consecutive visits per stop, document, direction and day label.
+
+    The previous visit comes from a chunked ordered scan, so a very busy stop is
+    spread over many tasks instead of sorted by one. Equal times give a gap of
+    0 whichever of them comes first.
+    """
     keys = ["doc_id", "stop_ref", "direction", "operating_days"]
-    w = Window.partitionBy(*keys).orderBy("offset_seconds")
-    gaps = stop_times.select(*keys, "offset_seconds").withColumn(
-        "gap", F.col("offset_seconds") - F.lag("offset_seconds").over(w)
+    visits = stop_times.select(*keys, "offset_seconds")
+    gaps = previous_row(visits, keys, "offset_seconds", ["offset_seconds"], "_prev", partitions).withColumn(
+        "gap", F.col("offset_seconds") - F.col("_prev.offset_seconds")
     )
     return gaps.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("visits"),

@@ -70,6 +70,26 @@ def test_stop_headways(spark):
         assert got[key] == (len(times), min(gaps) if gaps else None, max(gaps) if gaps else None)
 
 
+def test_stop_headways_hot_stop_over_many_chunks(spark):
+    # One stop carries most visits, with repeated times, spread over 8 chunks.
+    rng = random.Random(5)
+    rows = [("D1", j, k, "HOT", rng.randrange(0, 3000, 30), "outbound", "Mon") for j in range(120) for k in range(3)]
+    rows += [("D1", j, 0, "QUIET", 600 * j, "outbound", "Mon") for j in range(4)]
+    rows += [("D2", 0, 0, "HOT", 100, "inbound", None), ("D2", 1, 0, "HOT", 100, "inbound", None)]
+    df = spark.createDataFrame(rows, STOP_TIME_SCHEMA)
+    got = {(r["doc_id"], r["stop_ref"], r["direction"], r["operating_days"]): (r["visits"], r["min_gap"], r["max_gap"], r["mean_gap"]) for r in net.stop_headways(df, partitions=8).collect()}
+    groups = defaultdict(list)
+    for doc, j, k, ref, t, d, days in rows:
+        groups[(doc, ref, d, days)].append(t)
+    assert set(got) == set(groups)
+    for key, times in groups.items():
+        times.sort()
+        gaps = [b - a for a, b in zip(times, times[1:])]
+        visits, lo, hi, mean = got[key]
+        assert (visits, lo, hi) == (len(times), min(gaps), max(gaps))
+        assert mean == pytest.approx(sum(gaps) / len(gaps))
+
+
 @pytest.mark.parametrize("seed", [11, 12, 13, 14])
 def test_connected_components_match_union_find(spark, seed):
     rng = random.Random(seed)
