@@ -42,6 +42,12 @@ ERROR_COLUMNS = ["path", "member", "stage", "item", "reason"]
 # documents are several times larger in memory than their text.
 BYTES_PER_PARTITION = 16 * 1024 * 1024
 
+# Upper bound on that task count. Every read task writes one shuffle block per
+# reduce task, so millions of reducers (16 MB each of a very large landing)
+# would make blocks of a few hundred bytes; past the bound each task takes a
+# larger share, which its sorts spill to disk as needed.
+MAX_PARTITIONS = 50_000
+
 
 class Corpus:
     """All derived tables of one folder of inputs (``<folder>/<table>.parquet``)."""
@@ -93,11 +99,12 @@ class Corpus:
         """Task count for document-level stages, from the landed bytes.
 
         Reads only the ``length`` column. At least two tasks per core, so the
-        parse is never squeezed onto a few cores when files are small.
+        parse is never squeezed onto a few cores when files are small, and at
+        most ``MAX_PARTITIONS``.
         """
         total = self.landed_files.agg(F.sum("length")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
-        return max(2 * cores, math.ceil(total / BYTES_PER_PARTITION))
+        return max(2 * cores, min(MAX_PARTITIONS, math.ceil(total / BYTES_PER_PARTITION)))
 
     @cached_property
     def parsed_with_errors(self) -> DataFrame:
