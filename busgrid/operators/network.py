@@ -199,8 +199,7 @@ def approx_stop_heavy_hitters(stop_times: DataFrame, share: float = 0.0045) -> D
     total = stop_times.agg(F.count(F.lit(1)).alias("n"))
     return (
         counts.where(F.col("stop_ref").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("visits") >= F.col("n") * share)
+        .where(F.col("visits") >= total.scalar() * share)
         .select("stop_ref", F.col("visits").cast("double").alias("approx_visits"))
     )
 

@@ -1,8 +1,9 @@
 """Data-quality and publishing reports over the catalogue and the extract.
 
 Every report returns a DataFrame, even for a single figure. Counts that repeat
-on every row are computed as a one-row aggregate and attached with a
-``crossJoin`` of that single row, which Spark broadcasts.
+on every row are computed as a one-row aggregate and read as scalar subqueries:
+Spark runs the aggregate once (merging sibling subqueries into one job) and
+substitutes the values, so no join is planned.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ _ROW_KEYS = ["dataset_id", "doc_id", "service_code", "line_name", "la_code"]
 
 
 def _with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    return rows.crossJoin(F.broadcast(totals))
+    return rows.select("*", *[totals.select(name).scalar().alias(name) for name in totals.columns])
 
 
 def red_quality_datasets(catalogue: DataFrame) -> DataFrame:
@@ -92,12 +93,12 @@ def publishing_summary(catalogue: DataFrame, extract: DataFrame, version: str =
     valid = extract.where(is_valid_service_code(F.col("service_code"))).agg(
         F.count_distinct("service_code").alias("valid_codes")
     )
-    return (
-        operator_count(catalogue)
-        .crossJoin(service_code_count(extract))
-        .crossJoin(valid)
-        .crossJoin(service_schema_share(extract, version).select(F.col("share").alias("service_share")))
-        .crossJoin(dataset_schema_share(extract, version).select(F.col("share").alias("dataset_share")))
+    return operator_count(catalogue).select(
+        "operators",
+        service_code_count(extract).scalar().alias("service_codes"),
+        valid.scalar().alias("valid_codes"),
+        service_schema_share(extract, version).select("share").scalar().alias("service_share"),
+        dataset_schema_share(extract, version).select("share").scalar().alias("dataset_share"),
     )
 
 
