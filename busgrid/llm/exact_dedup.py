@@ -33,7 +33,9 @@ def exact_duplicates(documents: DataFrame, first: int = FIRST_STRETCH, growth: i
     a null ``keep_id`` and stays. An empty table gives an empty result.
 
     A very frequent text is one key of each round: it is counted before the
-    shuffle, and adaptive execution splits its rows in the join back.
+    shuffle, and adaptive execution splits its rows in the join back. A branch is
+    named by its largest doc_id and the least mark of its texts: doc_ids may
+    repeat or be null, so the id alone does not tell two branches apart.
     """
     store = TableStore(documents.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -41,6 +43,7 @@ def exact_duplicates(documents: DataFrame, first: int = FIRST_STRETCH, growth: i
         "doc_id",
         F.sha2(ascii_lower(text), 256).alias("text_sha256"),
         F.lit(None).cast("long").alias("branch"),
+        F.lit(None).cast("long").alias("mark"),
         text.alias("rest"),
     )
     settled, width, depth = [], first, 0
@@ -50,13 +53,17 @@ def exact_duplicates(documents: DataFrame, first: int = FIRST_STRETCH, growth: i
             ascii_lower(F.substring("rest", 1, width)).alias("stretch"),
             (F.char_length("rest") <= width).alias("ended"),
         )
-        key = ["branch", "stretch", "ended"]
-        branches = split.groupBy(*key).agg(F.max("doc_id").alias("top_id"), F.count(F.lit(1)).alias("size"))
+        branches = split.groupBy("branch", "mark", "stretch", "ended").agg(
+            F.max("doc_id").alias("top_id"),
+            F.min(F.xxhash64("text_sha256")).alias("next_mark"),
+            F.count(F.lit(1)).alias("size"),
+        )
         a, b = split.alias("a"), branches.alias("b")
         same = (
             (F.col("a.stretch") == F.col("b.stretch"))
             & (F.col("a.ended") == F.col("b.ended"))
             & F.col("a.branch").eqNullSafe(F.col("b.branch"))
+            & F.col("a.mark").eqNullSafe(F.col("b.mark"))
         )
         done = F.col("a.ended") | (F.col("b.size") == 1)
         level = store.write(
@@ -64,6 +71,7 @@ def exact_duplicates(documents: DataFrame, first: int = FIRST_STRETCH, growth: i
                 "a.doc_id",
                 "a.text_sha256",
                 F.col("b.top_id").alias("branch"),
+                F.col("b.next_mark").alias("mark"),
                 "b.size",
                 done.alias("done"),
                 F.when(~done, F.expr(f"substring(a.rest, {width + 1})")).alias("rest"),
@@ -71,7 +79,7 @@ def exact_duplicates(documents: DataFrame, first: int = FIRST_STRETCH, growth: i
             f"radix-{depth}",
         )
         settled.append(level.where("done"))
-        rest = level.where("not done").select("doc_id", "text_sha256", "branch", "rest")
+        rest = level.where("not done").select("doc_id", "text_sha256", "branch", "mark", "rest")
         if rest.isEmpty():
             break
         width, depth = width * growth, depth + 1
