@@ -2,8 +2,9 @@
 
 The corpus is split at weighted medians, each time along the metadata dimension
 in which the part at hand is widest, until every leaf holds its share of the
-bytes. Documents of similar language, source and length so end up together while
-shards stay equally large. Medians come from histograms that Spark counts; only
+bytes. Documents of similar language, source and length so end up together, and
+copies of a text in one shard unless they alone outweigh it, while shards stay
+equally large. Medians come from histograms that Spark counts; only
 the cuts, one per split, reach the driver.
 """
 
@@ -20,6 +21,8 @@ from busgrid.storage import TableStore
 DIMENSIONS = ("language", "origin", "length")
 BINS = 4096
 ROW_OVERHEAD = 16
+#: Share of a shard's bytes that a split may be off for the sake of keeping equal texts together.
+TOLERANCE = 0.01
 SHARDS = 40
 
 
@@ -61,6 +64,20 @@ def coordinates(documents: DataFrame) -> DataFrame:
     )
 
 
+def place_copies_alike(rows: DataFrame) -> DataFrame:
+    """Give copies of a text, whatever their language and source say, the same coordinates.
+
+    Only texts whose copies differ in them are joined back, so most rows stay as they are.
+    """
+    both = F.col("language") * BINS + F.col("origin")
+    copies = rows.groupBy("text_crc32", "size").agg(F.min(both).alias("least"), F.max(both).alias("most"))
+    differing = copies.where("least < most").select("text_crc32", "size", "least")
+    joined = rows.join(differing, ["text_crc32", "size"], "left")
+    return joined.withColumn("language", F.coalesce(F.floor(F.col("least") / BINS).cast("int"), "language")).withColumn(
+        "origin", F.coalesce((F.col("least") % BINS).cast("int"), "origin")
+    ).drop("least")
+
+
 def of_part(values: dict[int, float], shards: int) -> Column:
     """The value that belongs to a row's part; parts are numbered by their first shard."""
     listed = ", ".join(f"{values.get(i, 0)}{'D' * isinstance(values.get(i), float)}" for i in range(shards))
@@ -72,12 +89,13 @@ def find_cuts(rows: DataFrame, splits: list[Split], shards: int) -> None:
 
     A first pass finds the dimension in which a part is widest. Three more narrow
     its weighted median down: to a bin of that dimension, to text checksums within
-    the bin, which keeps equal texts together, and to document ids within those,
-    which splits a text that alone is too frequent.
+    the bin, which keeps equal texts together, and to document ids within those.
+    Ids only split checksums that weigh more than ``TOLERANCE`` of a shard, such
+    as those of a very frequent text; lighter ones stay whole on the nearer side.
     """
     widths = [(F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS]
     spans = {r["part"]: r for r in rows.groupBy("part").agg(F.sum("size").alias("bytes"), *widths).collect()}
-    short = {}
+    short, light = {}, {}
     for s in splits:
         span = spans.get(s.first)
         short[s.first] = span["bytes"] * s.left_shards / s.shards if span else 0.0
@@ -94,8 +112,16 @@ def find_cuts(rows: DataFrame, splits: list[Split], shards: int) -> None:
         found = {r["part"]: r["b"] for r in first.collect()}
         for s in splits:
             at = found.get(s.first)
-            s.cut += (at["bin"] if at else 0,)
-            short[s.first] -= float(at["upto"] - at["bytes"]) if at else 0.0
+            if not at:
+                s.cut += (0,)
+                continue
+            nearer_without = at["upto"] - short[s.first] > at["bytes"] / 2
+            if depth == 1 and at["bytes"] <= TOLERANCE * spans[s.first]["bytes"] / s.shards:
+                light[s.first] = -1 if nearer_without else BINS
+            s.cut += (at["bin"] - (nearer_without and depth == 2),)
+            short[s.first] -= float(at["upto"] - at["bytes"])
+    for s in splits:
+        s.cut = (*s.cut[:2], light.get(s.first, s.cut[2]))
 
 
 def place(splits: list[Split], shards: int) -> list[Column]:
@@ -131,6 +157,7 @@ def shard_by_metadata(documents: DataFrame, shards: int | None = None, target_by
     """
     store = TableStore(documents.sparkSession)
     rows = store.write(coordinates(documents), "shard-coordinates")
+    rows = store.write(place_copies_alike(rows), "shard-places")
     total, n = rows.agg(F.sum("size"), F.count(F.lit(1))).first()
     placed = grow_tree(rows, shards or max(1, round((total or 0) / target_bytes)), store)
     runs_per_shard = 1 + (n or 0) // 10_000_000
