@@ -31,8 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest doc_id of each text."""
-    return _kept(docs, exact_duplicates(docs))
+    """Keep the document with the largest doc_id of each text, and of rows that repeat it only one."""
+    return _kept(docs, exact_duplicates(docs)).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
