@@ -79,7 +79,7 @@ PRIOR = {
     "heading": (5, 10),
     "links none": (50, 100),
     "links many": (50, 5),
-}
+} | {f"size {bits} text": (5, 20) for bits in range(9, 13)}
 SMOOTHING = 0.5
 #: Nodes assumed to agree or not with their parent: (other, other), (other, content), (content, other), (content, content).
 PARENT_PRIOR = (50.0, 2.0, 10.0, 50.0)

@@ -198,14 +198,14 @@ def secret(f: Feistel, text: str, back: bool) -> str | None:
 _BEFORE, _AFTER = r"(?<![\w.+\-])", r"(?![\w\-]|\.\d)"
 #: Kinds in order of precedence: name, form, and the function that validates and replaces.
 KINDS = (
-    ("secret", r"\bAKIA[A-Z2-7]{16}\b|\b(?:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?[\w\-]{8,}", secret),
+    ("secret", r"\bAKIA[A-Z0-9]{16}\b|\b(?:password|passwd|pwd|secret|token|api_?key)\s?[=:]\s?[\"']?[\w\-]{8,}", secret),
     ("account", _BEFORE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?" + _AFTER, account),
     ("address", _BEFORE + r"\d{1,3}(?:\.\d{1,3}){3}" + _AFTER, address),
     ("day", _BEFORE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})" + _AFTER, day),
     ("social_security", _BEFORE + r"\d{3}-\d{2}-\d{4}" + _AFTER, social_security),
     ("card", _BEFORE + r"\d(?:[ \-]?\d){12,18}" + _AFTER, card),
+    ("phone", r"(?<![\w.])\+\d(?:[ .\-]?\(?\d\)?){7,14}" + _AFTER, phone),
     ("phone", r"(?<![\w.])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]\d{2,4}){1,4}" + _AFTER, phone),
-    ("phone", r"(?<![\w.])\+\d{8,15}" + _AFTER, phone),
 )
 _MAIL = re.compile(r"(?<![\w.+%\-])[A-Za-z0-9._%+\-]{1,64}@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}")
 _NUMBERS = [(name, re.compile(form), replace) for name, form, replace in KINDS]
