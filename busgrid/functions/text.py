@@ -22,6 +22,12 @@ def clean_list(arr: Column) -> Column:
     )
 
 
+def element_texts(inner_xml: Column, name: str) -> Column:
+    """Texts of the elements called ``name`` at any depth of an element's inner XML, in document order."""
+    tag = rf"(?:[\w.\-]+:)?{name}"
+    return F.regexp_extract_all(inner_xml, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}>"), 1)
+
+
 def run_seconds(duration: Column) -> Column:
     """An ISO-8601 duration such as 'PT10M30S' in whole seconds; null if unreadable."""
     d = F.trim(duration)

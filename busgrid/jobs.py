@@ -116,17 +116,24 @@ def current_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths that landed more than once; only their contents are read and compared."""
     files = corpus(spark, folder).landed_files
-    return (
+    repeated = (
         files.groupBy("path")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("deliveries"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
-            (F.count_distinct(F.sha2("content", 256)) == 1).alias("same_content"),
         )
         .where(F.col("deliveries") > 1)
     )
+    contents = (
+        files.select("path", "content")
+        .join(repeated.select("path"), "path", "left_semi")
+        .groupBy("path")
+        .agg((F.count_distinct(F.sha2("content", 256)) == 1).alias("same_content"))
+    )
+    return repeated.join(contents, "path")
 
 
 def dataset_revision_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +226,9 @@ def document_areas(spark: SparkSession, folder: str) -> DataFrame:
     return sl.document_areas(corpus(spark, folder).current_documents)
 
 
-def extract_service_line_areas(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus(spark, folder).service_line_areas
+def extract_service_line_areas(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    """One row per service line and area; ``selection`` takes the filters of :func:`filter_catalogue`."""
+    return corpus(spark, folder, **selection).service_line_areas
 
 
 def filter_service_areas(spark: SparkSession, folder: str, atco_codes: list[str] | None = None) -> DataFrame:
@@ -228,14 +236,15 @@ def filter_service_areas(spark: SparkSession, folder: str, atco_codes: list[str]
     c = corpus(spark, folder)
     if atco_codes is None:
         codes = c.area_lookup.select(F.col("atco_area_code").alias("la_code")).distinct()
-        rows = c.service_line_areas.join(F.broadcast(codes), "la_code", "left_semi")
+        rows = c.service_line_areas.join(codes, "la_code", "left_semi")
     else:
         rows = sl.filter_service_areas(c.service_line_areas, atco_codes)
     return rows.select("doc_id", "service_code", "line_name", "la_code")
 
 
-def extract_service_lines(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return corpus(spark, folder).service_lines(as_of)
+def extract_service_lines(spark: SparkSession, folder: str, as_of: str = AS_OF, **selection) -> DataFrame:
+    """Distinct service lines; ``selection`` takes the filters of :func:`filter_catalogue`."""
+    return corpus(spark, folder, **selection).service_lines(as_of)
 
 
 # --- stop level ------------------------------------------------------------------------
@@ -261,8 +270,9 @@ def journey_operating_days(spark: SparkSession, folder: str) -> DataFrame:
     return st.journey_operating_days(corpus(spark, folder).resolved)
 
 
-def extract_stop_times(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus(spark, folder).stop_times
+def extract_stop_times(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    """Every journey's time at every stop; ``selection`` takes the filters of :func:`filter_catalogue`."""
+    return corpus(spark, folder, **selection).stop_times
 
 
 def timetable_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,7 +565,7 @@ def service_pattern_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stop_network_components(spark: SparkSession, folder: str) -> DataFrame:
-    return net.stop_network_components(_hops(spark, folder))
+    return net.stop_network_components(_hops(spark, folder), corpus(spark, folder).stop_times)
 
 
 def _busiest_stop(spark: SparkSession, folder: str) -> DataFrame:

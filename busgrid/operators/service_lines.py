@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busgrid.functions.days import child_tags, weekday_label
-from busgrid.functions.text import clean_list, iso_date, nullif_blank
+from busgrid.functions.text import clean_list, element_texts, iso_date, nullif_blank
 
 NOT_FOUND = "Not Found"
 
@@ -26,9 +26,8 @@ def _services() -> Column:
     return F.coalesce(F.col("txc.Services.Service"), F.array())
 
 
-def _operators() -> Column:
-    t = F.col("txc.Operators")
-    return F.concat(F.coalesce(t["Operator"], F.array()), F.coalesce(t["LicensedOperator"], F.array()))
+def _operator_field(name: str) -> Column:
+    return clean_list(element_texts(F.col("txc.Operators"), name))
 
 
 def _over_services(field) -> Column:
@@ -39,10 +38,8 @@ def field_columns() -> list[Column]:
     """The header, operator and service fields of a document row, named.
 
     Lists hold one entry per element present, in document order; empty elements
-    give null entries. Operator fields are read from both ``Operator`` and
-    ``LicensedOperator`` elements.
+    give null entries. Operator fields are read at any depth under ``Operators``.
     """
-    ops = _operators()
     t = F.col("txc")
     line_names = F.flatten(
         F.transform(
@@ -54,11 +51,11 @@ def field_columns() -> list[Column]:
         F.coalesce(t["_FileName"], F.lit(NOT_FOUND)).alias("file_name"),
         F.coalesce(t["_SchemaVersion"], F.lit(NOT_FOUND)).alias("schema_version"),
         F.coalesce(t["_RevisionNumber"], F.lit(NOT_FOUND)).alias("revision_number"),
-        clean_list(F.transform(ops, lambda o: o["NationalOperatorCode"])).alias("nocs"),
-        clean_list(F.transform(ops, lambda o: o["TradingName"])).alias("trading_names"),
-        clean_list(F.transform(ops, lambda o: o["LicenceNumber"])).alias("licence_numbers"),
-        clean_list(F.transform(ops, lambda o: o["OperatorShortName"])).alias("operator_short_names"),
-        clean_list(F.transform(ops, lambda o: o["OperatorCode"])).alias("operator_codes"),
+        _operator_field("NationalOperatorCode").alias("nocs"),
+        _operator_field("TradingName").alias("trading_names"),
+        _operator_field("LicenceNumber").alias("licence_numbers"),
+        _operator_field("OperatorShortName").alias("operator_short_names"),
+        _operator_field("OperatorCode").alias("operator_codes"),
         _over_services(lambda s: s["ServiceCode"]).alias("service_codes"),
         clean_list(line_names).alias("line_names"),
         _over_services(lambda s: s["PublicUse"]).alias("public_uses"),
@@ -222,15 +219,6 @@ def empty_documents(documents: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def service_line_areas(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The service-line-by-area extract of the given (selected, current) documents.
-
-    ``catalogue`` is one row per dataset; it is joined on ``dataset_id``.
-    """
-    cat = catalogue.select(F.col("id").alias("dataset_id"), *CATALOGUE_FIELDS)
-    return document_rows(documents).join(cat, "dataset_id", "inner").select(*SERVICE_LINE_AREA_COLUMNS)
-
-
 def filter_service_areas(extract: DataFrame, atco_codes: list[str]) -> DataFrame:
     """Rows whose area code is one of ``atco_codes`` exactly; row multiplicity kept."""
     return extract.where(F.col("la_code").isin(list(atco_codes)))

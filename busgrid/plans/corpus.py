@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from busgrid.operators import service_lines as sl
 from busgrid.operators import stop_level as st
 from busgrid.operators import timetables as tt
+from busgrid.operators.catalogue import filter_catalogue
 from busgrid.plans.joins import join_small
 from busgrid.sources import catalogue as cat
 from busgrid.sources import documents as docs
@@ -42,12 +43,6 @@ ERROR_COLUMNS = ["path", "member", "stage", "item", "reason"]
 # documents are several times larger in memory than their text.
 BYTES_PER_PARTITION = 16 * 1024 * 1024
 
-# Upper bound on that task count. Every read task writes one shuffle block per
-# reduce task, so millions of reducers (16 MB each of a very large landing)
-# would make blocks of a few hundred bytes; past the bound each task takes a
-# larger share, which its sorts spill to disk as needed.
-MAX_PARTITIONS = 50_000
-
 
 class Corpus:
     """All derived tables of one folder of inputs (``<folder>/<table>.parquet``)."""
@@ -58,12 +53,19 @@ class Corpus:
         folder: str | None = None,
         store: TableStore | None = None,
         tables: dict[str, DataFrame] | None = None,
+        selection: dict | None = None,
     ):
-        """Inputs come from ``<folder>/<table>.parquet``, or from ``tables`` by name."""
+        """Inputs come from ``<folder>/<table>.parquet``, or from ``tables`` by name.
+
+        ``selection`` holds arguments of :func:`busgrid.operators.catalogue.filter_catalogue`.
+        Only files of the datasets it picks are then opened. Without it all files
+        are read, and extracts cover published, compliant datasets.
+        """
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self.store = store or TableStore(spark)
         self.tables = dict(tables or {})
+        self.selection = selection
 
     # --- inputs -------------------------------------------------------------------
 
@@ -76,7 +78,11 @@ class Corpus:
 
     @property
     def landed_files(self) -> DataFrame:
-        return self.table("txc_files")
+        files = self.table("txc_files")
+        if not self.selection:
+            return files
+        ids = self.selected_catalogue.select(F.col("id").alias("dataset_id"))
+        return join_small(files, ids, "dataset_id", "left_semi")
 
     @property
     def catalogue_pages(self) -> DataFrame:
@@ -90,7 +96,9 @@ class Corpus:
 
     @cached_property
     def selected_catalogue(self) -> DataFrame:
-        return cat.selected_catalogue(self.catalogue)
+        if not self.selection:
+            return cat.selected_catalogue(self.catalogue)
+        return self.store.write(filter_catalogue(self.catalogue, **self.selection), "selected_catalogue")
 
     # --- documents ----------------------------------------------------------------
 
@@ -99,21 +107,22 @@ class Corpus:
         """Task count for document-level stages, from the landed bytes.
 
         Reads only the ``length`` column. At least two tasks per core, so the
-        parse is never squeezed onto a few cores when files are small, and at
-        most ``MAX_PARTITIONS``.
+        parse is never squeezed onto a few cores when files are small.
         """
         total = self.landed_files.agg(F.sum("length")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
-        return max(2 * cores, min(MAX_PARTITIONS, math.ceil(total / BYTES_PER_PARTITION)))
+        return max(2 * cores, math.ceil(total / BYTES_PER_PARTITION))
 
     @cached_property
     def parsed_with_errors(self) -> DataFrame:
         """Every landed XML document parsed (or marked malformed), plus archive failures.
 
-        Archives are opened once: their failures are rows of the same table.
+        Archives are opened once: their failures are rows of the same table. It
+        is bucketed by document, as its tasks already are, so picking documents
+        by id later moves the ids and not the documents.
         """
         xml_files = landing.landed_xml(self.landed_files, self.partitions)
-        return self.store.write(docs.parse_xml(xml_files), "documents")
+        return self.store.write_buckets(docs.parse_xml(xml_files), "documents", "doc_id", self.partitions)
 
     @property
     def parsed(self) -> DataFrame:
@@ -133,16 +142,11 @@ class Corpus:
     def current(self) -> DataFrame:
         return self.store.write(docs.current_documents(self.documents), "current_documents")
 
-    @cached_property
+    @property
     def current_documents(self) -> DataFrame:
-        """Parsed current documents (one per dataset and file name)."""
-        keep = self.current.select("doc_id")
-        bodies = join_small(self.documents, keep, "doc_id", "left_semi")
-        if bodies.rdd.getNumPartitions() < self.partitions:
-            # Only small inputs split into fewer read tasks than cores; spreading
-            # them costs a shuffle of little data. Large inputs keep their splits.
-            bodies = bodies.repartition(self.partitions, "doc_id")
-        return self.store.write(bodies, "current_document_bodies")
+        """Parsed current documents (one per dataset and file name), read from their buckets."""
+        keep = self.current.select("doc_id").hint("shuffle_hash")
+        return self.documents.join(keep, "doc_id", "left_semi")
 
     @cached_property
     def selected_documents(self) -> DataFrame:
@@ -229,12 +233,25 @@ class Corpus:
         return out
 
 
-_CORPORA: dict[tuple[str, str], Corpus] = {}
+_CORPORA: dict[tuple, Corpus] = {}
+
+
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """What changes when files land in the input folder: per table its time, bytes and number of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    state = []
+    for table in fs.listStatus(path):
+        content = fs.getContentSummary(table.getPath())
+        state.append((table.getPath().getName(), table.getModificationTime(), content.getLength(), content.getFileCount()))
+    return tuple(sorted(state))
 
 
-def corpus(spark: SparkSession, folder: str) -> Corpus:
-    """The session's corpus for ``folder``; stage tables are built once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+def corpus(spark: SparkSession, folder: str, **selection) -> Corpus:
+    """The session's corpus for ``folder``; stage tables are built once and anew when files have landed."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), repr(sorted(selection.items())), folder_state(spark, folder))
     if key not in _CORPORA:
-        _CORPORA[key] = Corpus(spark, folder)
+        _CORPORA[key] = Corpus(spark, folder, selection=selection)
     return _CORPORA[key]

@@ -50,7 +50,8 @@ CATALOGUE_PAGE = _struct(
 #
 # Day sets (DaysOfWeek, DaysOfOperation, ...) are declared as strings: the XML
 # reader then returns the element's inner XML, from which the child tag names are
-# read in document order. A map type would lose that order.
+# read in document order. A map type would lose that order. Operators are kept as
+# inner XML for the same reason: both kinds of operator may alternate and nest.
 
 OPERATING_PROFILE = _struct(
     ("RegularDayType", _struct(("DaysOfWeek", S), ("HolidaysOnly", S))),
@@ -64,15 +65,6 @@ STOP_REF = _struct(
     ("TimingStatus", S),
 )
 
-OPERATOR = _struct(
-    ("_id", S),
-    ("NationalOperatorCode", S),
-    ("OperatorCode", S),
-    ("OperatorShortName", S),
-    ("TradingName", S),
-    ("LicenceNumber", S),
-)
-
 JOURNEY_PATTERN = _struct(
     ("_id", S),
     ("DestinationDisplay", S),
@@ -160,10 +152,7 @@ TXC_DOCUMENT = _struct(
             ),
         ),
     ),
-    (
-        "Operators",
-        _struct(("Operator", T.ArrayType(OPERATOR)), ("LicensedOperator", T.ArrayType(OPERATOR))),
-    ),
+    ("Operators", S),
     ("Services", _struct(("Service", T.ArrayType(SERVICE)))),
     ("VehicleJourneys", _struct(("VehicleJourney", T.ArrayType(VEHICLE_JOURNEY)))),
     ("_corrupt_record", S),
@@ -195,14 +184,6 @@ ARCHIVE_MEMBER = _struct(
     ("error", S),
 )
 
-INGEST_ERROR = _struct(
-    ("path", S),
-    ("member", S),
-    ("stage", S),
-    ("item", T.IntegerType()),
-    ("reason", S),
-)
-
 # --- register and lookups ------------------------------------------------------
 
 REGISTER_COLUMNS = [

@@ -9,7 +9,7 @@ recovered later with ``posexplode``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busgrid.functions.text import file_name_of
@@ -20,6 +20,18 @@ from busgrid.sources.landing import decode_xml
 DOCUMENT_KEYS = ["doc_id", "path", "member", "dataset_id", "landed_at", "byte_size"]
 
 
+def text_after_root(text: Column) -> Column:
+    """Whether anything but comments and processing instructions follows the root element.
+
+    The XML reader stops at the end of the root, so it does not notice.
+    """
+    before_root = r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*"
+    root = F.regexp_extract(text, before_root + r"<([^\s/>!?]+)", 1)
+    end = F.call_function("substring_index", text, F.concat(F.lit("</"), root), F.lit(-1))
+    rest = F.regexp_replace(end, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    return text.contains(F.concat(F.lit("</"), root)) & ~rest.rlike(r"^\s*>\s*$")
+
+
 def parse_xml(xml_files: DataFrame) -> DataFrame:
     """Decode and parse each document; the result still holds malformed ones.
 
@@ -28,12 +40,14 @@ def parse_xml(xml_files: DataFrame) -> DataFrame:
     """
     from_archive = "archive_error" in xml_files.columns
     failed = F.col("archive_error") if from_archive else F.lit(None).cast("string")
+    text = decode_xml(F.col("content"))
     parsed = xml_files.select(
         *DOCUMENT_KEYS,
         failed.alias("archive_error"),
-        F.from_xml(decode_xml(F.col("content")), TXC_DOCUMENT, XML_OPTIONS).alias("txc"),
+        F.from_xml(text, TXC_DOCUMENT, XML_OPTIONS).alias("txc"),
+        text_after_root(text).alias("goes_on"),
     )
-    malformed = F.col("txc").isNull() | F.col("txc._corrupt_record").isNotNull()
+    malformed = F.col("txc").isNull() | F.col("txc._corrupt_record").isNotNull() | F.col("goes_on")
     cols = [
         *DOCUMENT_KEYS,
         F.when(~malformed, F.col("txc").dropFields("_corrupt_record")).alias("txc"),
@@ -109,7 +123,9 @@ def document_summary(documents: DataFrame) -> DataFrame:
         .cast("int")
         .alias("pattern_count"),
         count(t["VehicleJourneys"]["VehicleJourney"]).alias("journey_count"),
-        (count(t["Operators"]["Operator"]) + count(t["Operators"]["LicensedOperator"])).alias("operator_count"),
+        F.coalesce(F.regexp_count(t["Operators"], F.lit(r"<(?:[\w.\-]+:)?(?:Licensed)?Operator[\s/>]")), F.lit(0))
+        .cast("int")
+        .alias("operator_count"),
     )
 
 

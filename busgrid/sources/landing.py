@@ -1,14 +1,17 @@
 """Landed timetable files: classification, archive expansion and decoding.
 
-Bare XML files never leave the JVM. Only zip archives pass through Python,
-because Spark has no zip reader: ``mapInArrow`` opens each archive with the
-standard library and streams its members out in batches bounded by bytes, so a
-large archive never has to be held as one Arrow batch.
+Bare UTF-8 files never leave the JVM. Only zip archives and files in another
+encoding pass through Python, because Spark has no zip reader and its decoder
+fails on damaged text: ``mapInArrow`` opens each archive with the standard library
+and streams its members out in batches bounded by bytes, so a large archive never
+has to be held as one Arrow batch.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -50,6 +53,37 @@ def classify_payloads(files: DataFrame) -> DataFrame:
     )
 
 
+# Encodings whose files are UTF-8 as they are.
+UTF8_NAMES = ("", "UTF-8", "UTF8", "US-ASCII", "ASCII")
+_DECLARED = re.compile(rb"\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._\-]+)[\"']")
+# First bytes that tell UTF-16, with and without a byte-order mark.
+_UTF16 = {b"\xff\xfe": "utf-16-le", b"\xfe\xff": "utf-16-be", b"<\0": "utf-16-le", b"\0<": "utf-16-be"}
+
+
+def needs_recoding(content: Column) -> Column:
+    """Whether a file's first bytes or its XML declaration name another encoding than UTF-8."""
+    head = F.decode(F.substring(content, F.lit(1), F.instr(content.cast("string"), "?>")), "ISO-8859-1")
+    declared = F.upper(F.regexp_extract(head, r"^\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._\-]+)[\"']", 1))
+    two = F.hex(F.substring(content, 1, 2))
+    marked = F.hex(F.substring(content, 1, 3)) == "EFBBBF"
+    other = two.isin([k.hex().upper() for k in _UTF16]) | ~declared.isin(*UTF8_NAMES)
+    return F.coalesce(~marked & other, F.lit(False))
+
+
+def as_utf8(content: bytes) -> bytes:
+    """Recode a document by byte-order mark, else declared encoding, else leave it; damaged text gets U+FFFD."""
+    if content.startswith(codecs.BOM_UTF8):
+        return content
+    declared = _DECLARED.match(content)
+    encoding = _UTF16.get(content[:2]) or (declared[1].decode() if declared else "utf-8")
+    if encoding.upper() in UTF8_NAMES:
+        return content
+    try:
+        return content.decode(encoding, "replace").removeprefix("\ufeff").encode()
+    except (LookupError, UnicodeError):  # an encoding nobody knows: the XML parser decides
+        return content
+
+
 def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out: dict[str, list] = {name: [] for name in _ARROW_MEMBER.names}
     held = 0
@@ -75,6 +109,12 @@ def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for path, dataset_id, landed_at, content in zip(
             cols["path"], cols["dataset_id"], cols["landed_at"], cols["content"]
         ):
+            if path.lower().endswith(".xml"):
+                emit(path, None, dataset_id, landed_at, as_utf8(content), len(content), None)
+                held += len(content)
+                if held >= MEMBER_BATCH_BYTES:
+                    yield flush()
+                continue
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for info in archive.infolist():
@@ -85,7 +125,7 @@ def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         except Exception as exc:  # a damaged member is reported, the rest carries on
                             emit(path, info.filename, dataset_id, landed_at, None, None, f"unreadable member: {exc}")
                             continue
-                        emit(path, info.filename, dataset_id, landed_at, data, len(data), None)
+                        emit(path, info.filename, dataset_id, landed_at, as_utf8(data), len(data), None)
                         held += len(data)
                         if held >= MEMBER_BATCH_BYTES:
                             yield flush()
@@ -114,7 +154,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def archive_members(zips: DataFrame) -> DataFrame:
-    """One row per '.xml' member of each archive; unreadable archives give an error row."""
+    """One row per '.xml' member of each archive, in UTF-8; unreadable archives give an error row.
+
+    A bare XML file gives one row without a member.
+    """
     return zips.select("path", "dataset_id", "landed_at", "content").mapInArrow(_expand_batches, ARCHIVE_MEMBER)
 
 
@@ -128,7 +171,8 @@ def landed_xml(files: DataFrame, partitions: int | None = None) -> DataFrame:
     once and their errors travel with the documents.
     """
     landed = distinct_landings(files, partitions).withColumn("kind", payload_kind(F.col("path")))
-    bare = landed.where(F.col("kind") == "xml").select(
+    recode = needs_recoding(F.col("content"))
+    bare = landed.where((F.col("kind") == "xml") & ~recode).select(
         F.col("path").alias("doc_id"),
         "path",
         F.lit(None).cast("string").alias("member"),
@@ -138,9 +182,9 @@ def landed_xml(files: DataFrame, partitions: int | None = None) -> DataFrame:
         "content",
         F.lit(None).cast("string").alias("archive_error"),
     )
-    members = archive_members(landed.where(F.col("kind") == "zip"))
+    members = archive_members(landed.where((F.col("kind") == "zip") | ((F.col("kind") == "xml") & recode)))
     from_zip = members.select(
-        F.when(F.col("error").isNull(), F.concat(F.col("path"), F.lit("!"), F.col("member"))).alias("doc_id"),
+        F.when(F.col("error").isNull(), F.concat_ws("!", "path", "member")).alias("doc_id"),
         "path",
         "member",
         "dataset_id",
@@ -153,7 +197,7 @@ def landed_xml(files: DataFrame, partitions: int | None = None) -> DataFrame:
         # One archive is opened by one task, but its members are spread over
         # all parse tasks, so a dataset shipped as one huge archive does not
         # leave a single task parsing all of it.
-        from_zip = from_zip.repartition(partitions, "path", "member")
+        from_zip = from_zip.repartition(partitions, "doc_id")
     return bare.unionByName(from_zip)
 
 
@@ -172,35 +216,15 @@ def unsupported_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _utf8(content: Column) -> Column:
-    # Invalid byte sequences become U+FFFD instead of failing the task; the
-    # document is then judged by the XML parser like any other.
-    return F.make_valid_utf8(content.cast("string"))
-
-
-def _utf16(content: Column, start: int, charset: str) -> Column:
-    # Drop a dangling odd byte so a truncated file still decodes.
-    n = F.octet_length(content) - (start - 1)
-    even = n - F.pmod(n, F.lit(2))
-    return F.decode(F.substring(content, F.lit(start), even), charset)
-
-
 def decode_xml(content: Column) -> Column:
-    """Decode document bytes by byte-order mark, else declared encoding, else UTF-8."""
-    head = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
-    declared = F.upper(F.regexp_extract(head, r"^\s*<\?xml[^>]*encoding\s*=\s*[\"']([A-Za-z0-9._\-]+)[\"']", 1))
-    n = F.octet_length(content)
-    b2 = F.hex(F.substring(content, 1, 2))
-    b3 = F.hex(F.substring(content, 1, 3))
-    return (
-        F.when(b3 == "EFBBBF", _utf8(F.substring(content, F.lit(4), n)))
-        .when(b2 == "FFFE", _utf16(content, 3, "UTF-16LE"))
-        .when(b2 == "FEFF", _utf16(content, 3, "UTF-16BE"))
-        .when(declared.isin("ISO-8859-1", "LATIN1", "LATIN-1", "US-ASCII", "ASCII"), F.decode(content, "ISO-8859-1"))
-        .when(declared == "UTF-16LE", _utf16(content, 1, "UTF-16LE"))
-        .when(declared.isin("UTF-16BE", "UTF-16"), _utf16(content, 1, "UTF-16BE"))
-        .otherwise(_utf8(content))
-    )
+    """The text of UTF-8 bytes, without a byte-order mark.
+
+    Invalid byte sequences become U+FFFD instead of failing the task; the
+    document is then judged by the XML parser like any other.
+    """
+    marked = F.hex(F.substring(content, 1, 3)) == "EFBBBF"
+    body = F.when(marked, F.substring(content, F.lit(4), F.octet_length(content))).otherwise(content)
+    return F.make_valid_utf8(body.cast("string"))
 
 
 # --- reference SQL ------------------------------------------------------------------

@@ -56,5 +56,8 @@ class TableStore:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def write_buckets(self, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+        """Write ``df`` as a table bucketed by ``key``, so that joins on it leave its rows in place."""
+        table = f"busgrid_{self.run}_{name}"
+        df.write.mode("overwrite").bucketBy(buckets, key).option("path", self.path(name)).saveAsTable(table)
+        return self.spark.table(table)
