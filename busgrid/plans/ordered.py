@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from busgrid.storage import TableStore
+
 CHUNK = "_chunk"
 
 
@@ -23,12 +25,15 @@ def _chunked(df: DataFrame, keys: list[str], order: str, partitions: int | None)
     """Rows range-partitioned by (keys, order), tagged with their chunk number.
 
     Range partitioning keeps equal (key, order) values in one chunk and cuts a
-    hot key's rows into contiguous runs spread over many tasks.
+    hot key's rows into contiguous runs spread over many tasks. Chunk borders are
+    drawn from a sample, so the rows are written with their chunk number: the scan
+    and the summary must see the same borders.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)).withColumn(
+    chunks = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)).withColumn(
         CHUNK, F.spark_partition_id()
     )
+    return TableStore(df.sparkSession).write(chunks, "ordered-chunks")
 
 
 def earlier_max(
