@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from busgrid.functions.days import runs_on
 from busgrid.functions.geo import great_circle_m
 from busgrid.plans.joins import join_small
-from busgrid.plans.ordered import previous_row
 
 
 def stop_departure_counts(stop_times: DataFrame) -> DataFrame:
@@ -48,11 +47,8 @@ def busiest_stops(counts: DataFrame, gazetteer: DataFrame, k: int = 20) -> DataF
         "rank", F.row_number().over(Window.orderBy(F.col("visits").desc(), F.col("stop_ref"))).cast("int")
     )
     names = gazetteer.select(F.col("atco_code").alias("stop_ref"), "common_name")
-    return (
-        F.broadcast(ranked)
-        .join(names, "stop_ref", "left")
-        .select("rank", "stop_ref", "visits", "common_name")
-    )
+    names = names.join(F.broadcast(top.select("stop_ref")), "stop_ref")
+    return ranked.join(names, "stop_ref", "left").select("rank", "stop_ref", "visits", "common_name")
 
 
 def journey_durations(stop_times: DataFrame) -> DataFrame:
@@ -100,18 +96,15 @@ def first_last_departures(journeys: DataFrame) -> DataFrame:
     )
 
 
-def stop_headways(stop_times: DataFrame, partitions: int | None = None) -> DataFrame:
+def stop_headways(stop_times: DataFrame) -> DataFrame:
     """Visits and gaps between consecutive visits per stop, document, direction and day label.
 
-    The previous visit comes from a chunked ordered scan, so a very busy stop is
-    spread over many tasks instead of sorted by one. Equal times give a gap of
-    0 whichever of them comes first.
+    A group lies within one document, so no stop is too busy for one task. Equal
+    times give a gap of 0 whichever of them comes first.
     """
     keys = ["doc_id", "stop_ref", "direction", "operating_days"]
-    visits = stop_times.select(*keys, "offset_seconds")
-    gaps = previous_row(visits, keys, "offset_seconds", ["offset_seconds"], "_prev", partitions).withColumn(
-        "gap", F.col("offset_seconds") - F.col("_prev.offset_seconds")
-    )
+    before = F.lag("offset_seconds").over(Window.partitionBy(*keys).orderBy("offset_seconds"))
+    gaps = stop_times.select(*keys, (F.col("offset_seconds") - before).alias("gap"))
     return gaps.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("visits"),
         F.min("gap").cast("bigint").alias("min_gap"),
@@ -259,11 +252,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def stop_network_components(hops: DataFrame) -> DataFrame:
+def stop_network_components(hops: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Every visited stop with its connected part of the network and that part's size.
+
+    A stop whose neighbours have no ref is a part of its own.
+    """
     edges = hops.where(F.col("from_ref").isNotNull() & F.col("to_ref").isNotNull()).select(
         F.col("from_ref").alias("u"), F.col("to_ref").alias("v")
     ).distinct()
-    comp = connected_components(edges)
+    stops = stop_times.where(F.col("stop_ref").isNotNull()).select(F.col("stop_ref").alias("node")).distinct()
+    comp = stops.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("stop_ref"), "component", "component_size")
 

@@ -88,7 +88,7 @@ def area_coverage(register: DataFrame, extract: DataFrame, lookup: DataFrame) ->
     become a null area). The two sides meet in a full outer join on service
     code and area, with null equal to null.
     """
-    lk = F.broadcast(lookup.select("auth_description", "area_name", "atco_area_code"))
+    lk = lookup.select("auth_description", "area_name", "atco_area_code")
     reg_side = (
         register.select("service_code", "service_number", "op_name", "auth_description")
         .distinct()

@@ -125,7 +125,7 @@ def area_service_rollup(extract: DataFrame) -> DataFrame:
     return r.select("la_code", "noc", level.cast("int").alias("level"), "service_codes")
 
 
-def approx_distinct_codes_by_area(extract: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_codes_by_area(extract: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct service codes per area."""
     return (
         extract.where(F.col("la_code").isNotNull())

@@ -62,9 +62,18 @@ def build_timetables(stop_times: DataFrame, headers: DataFrame, declared: DataFr
     cells = st.groupBy(*keys, "sequence_number", "stop_ref", "journey_pos").agg(
         F.min_by("clock_time", "stop_pos").alias("cell")
     )
+    # A visit without a stop ref has its own grid row, so nulls match each other here.
+    seen = cells.toDF("c_doc", "c_direction", "c_number", "c_ref", "c_journey", "cell")
+    same = (
+        (F.col("doc_id") == F.col("c_doc"))
+        & (F.col("direction") == F.col("c_direction"))
+        & (F.col("journey_pos") == F.col("c_journey"))
+        & F.col("sequence_number").eqNullSafe(F.col("c_number"))
+        & F.col("stop_ref").eqNullSafe(F.col("c_ref"))
+    )
     grid = (
         stop_rows.join(journeys, keys)
-        .join(cells, [*keys, "sequence_number", "stop_ref", "journey_pos"], "left")
+        .join(seen, same, "left")
         .select(
             *keys,
             "row_order",

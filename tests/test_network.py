@@ -77,7 +77,7 @@ def test_stop_headways_hot_stop_over_many_chunks(spark):
     rows += [("D1", j, 0, "QUIET", 600 * j, "outbound", "Mon") for j in range(4)]
     rows += [("D2", 0, 0, "HOT", 100, "inbound", None), ("D2", 1, 0, "HOT", 100, "inbound", None)]
     df = spark.createDataFrame(rows, STOP_TIME_SCHEMA)
-    got = {(r["doc_id"], r["stop_ref"], r["direction"], r["operating_days"]): (r["visits"], r["min_gap"], r["max_gap"], r["mean_gap"]) for r in net.stop_headways(df, partitions=8).collect()}
+    got = {(r["doc_id"], r["stop_ref"], r["direction"], r["operating_days"]): (r["visits"], r["min_gap"], r["max_gap"], r["mean_gap"]) for r in net.stop_headways(df).collect()}
     groups = defaultdict(list)
     for doc, j, k, ref, t, d, days in rows:
         groups[(doc, ref, d, days)].append(t)
@@ -113,7 +113,10 @@ def test_connected_components_match_union_find(spark, seed):
         members[find(n)].append(n)
     want = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     hops = spark.createDataFrame([(a, b) for a, b in edges], "from_ref string, to_ref string")
-    got = {r["stop_ref"]: (r["component"], r["component_size"]) for r in net.stop_network_components(hops).collect()}
+    # A stop whose neighbours have no ref has no link but is part of the network.
+    want["alone"] = ("alone", 1)
+    visits = spark.createDataFrame([(n,) for n in [*want, *want, None]], "stop_ref string")
+    got = {r["stop_ref"]: (r["component"], r["component_size"]) for r in net.stop_network_components(hops, visits).collect()}
     assert got == want
 
 
