@@ -30,6 +30,8 @@ HASH_BITS = 20
 CHANCE = 0.45
 LONGEST_WORD = 32
 KNOWN_WORDS = 1_000_000
+#: Texts of about this length together are looked up at a time.
+GROUP_CHARS = 500_000
 OUTER = ".,;:!?\"'`()[]{}<>|*#$%&/\\-_=+~"
 _SPELLED = re.compile(r"(?<!\S)\w(?:[ .\-*]\w){3,}(?!\S)")
 
@@ -65,12 +67,12 @@ class StringKernel:
     def __init__(self, landmarks: list[str]):
         self.size = len(landmarks)
         owner, key, weight = self.summed(landmarks)
-        known, rows = np.unique(key, return_inverse=True)
-        self.row = np.full(1 << HASH_BITS, -1, dtype=np.int32)
-        self.row[known] = np.arange(len(known))
-        self.weights = np.zeros((len(known), self.size), dtype=np.float32)
         norm = np.sqrt(np.bincount(owner, weight**2, self.size))
-        self.weights[rows, owner] = weight / norm[owner]
+        order = np.argsort(key, kind="stable")
+        # Entries by triple: which landmarks hold it, and with what weight.
+        self.landmark, self.weight = owner[order], (weight / norm[owner])[order]
+        self.count = np.bincount(key, minlength=1 << HASH_BITS)
+        self.start = np.cumsum(self.count) - self.count
 
     @staticmethod
     def summed(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,14 +85,11 @@ class StringKernel:
         """Kernel values, one row per word."""
         owner, key, weight = self.summed(words)
         norm = np.sqrt(np.bincount(owner, weight**2, len(words)))
-        row = self.row[key]
-        hit = row >= 0
-        out = np.zeros((len(words), self.size), dtype=np.float32)
-        owner, row, weight = owner[hit], row[hit], weight[hit]
-        if len(owner):
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            out[owner[starts]] = np.add.reduceat(self.weights[row] * weight[:, None].astype(np.float32), starts, axis=0)
-        return out / np.maximum(norm, 1e-9)[:, None].astype(np.float32)
+        n = self.count[key]
+        entry = np.repeat(self.start[key] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        place = np.repeat(owner, n) * self.size + self.landmark[entry]
+        out = np.bincount(place, np.repeat(weight, n) * self.weight[entry], len(words) * self.size)
+        return (out.reshape(len(words), self.size) / np.maximum(norm, 1e-9)[:, None]).astype(np.float32)
 
 
 class TextSimilarity:
@@ -116,18 +115,28 @@ class TextSimilarity:
         self.other.update(w for i, w in enumerate(words) if i not in near)
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
-        if len(self.other) + 50 * len(self.alike) > KNOWN_WORDS:
-            self.other, self.alike = set(), {}
         out = np.zeros((len(texts), self.kernel.size), dtype=np.float32)
+        group, size = [], 0
         for i, text in enumerate(texts):
-            words = tokens(text)
-            new = list(set(words).difference(self.other, self.alike))
-            for start in range(0, len(new), 2000):
-                self.learn(new[start : start + 2000])
-            near = [self.alike[w] for w in words if w in self.alike]
+            group.append((i, tokens(text)))
+            size += len(text or "")
+            if size >= GROUP_CHARS or i == len(texts) - 1:
+                self.add_up(group, out)
+                group, size = [], 0
+        return out
+
+    def add_up(self, group: list[tuple[int, list[str]]], out: np.ndarray) -> None:
+        """Set the rows of ``out`` for some texts, learning all their new words together."""
+        if len(self.other) + 50 * len(self.alike) > KNOWN_WORDS:
+            self.other, self.alike = set(), {}
+        other, alike = self.other, self.alike
+        new = [w for w in {w for _, words in group for w in words} if w not in other and w not in alike]
+        for start in range(0, len(new), 2000):
+            self.learn(new[start : start + 2000])
+        for i, words in group:
+            near = [alike[w] for w in words if w in alike]
             if near:
                 out[i] = np.log1p(np.sum(near, axis=0))
-        return out
 
 
 @dataclass
