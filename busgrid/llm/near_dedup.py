@@ -230,6 +230,27 @@ def components(links: DataFrame, store: TableStore, name: str) -> DataFrame:
             return labels
 
 
+def join_components(groups: DataFrame, links: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """``groups`` after ``links`` (a, b) between their documents have joined some of them.
+
+    Only components that the links touch are searched, each as one node.
+    """
+    labels = groups.select("doc_id", "component")
+    ends = (
+        links.join(labels.toDF("a", "group_a"), "a", "left")
+        .join(labels.toDF("b", "group_b"), "b", "left")
+        .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+        .where("a != b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    joined = components(ends, store, name)
+    moved = labels.join(joined.toDF("component", "wider"), "component", "left").select(
+        "doc_id", F.coalesce("wider", "component").alias("component")
+    )
+    return store.write(moved.unionByName(joined.join(labels, "doc_id", "left_anti")), f"{name}-all")
+
+
 def reachable(size: Column, lone: Column, other_size: Column, other_lone: Column, similarity: float) -> Column:
     """Whether two documents can be alike, given how many of their shingles nobody else has."""
     common = F.least(size - lone, other_size - other_lone)
@@ -277,7 +298,7 @@ def near_duplicates(
             crowd.join(lone, "doc_id", "left").select("band", "doc_id", "size", F.coalesce("lone", F.lit(0)).alias("lone")),
             "crowd-0",
         )
-        links, groups = link_crowds(crowd, links, groups, firsts, texts, shingle, similarity, miss, store)
+        groups = link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store)
 
     grouped = classes.join(groups, classes["first_id"] == groups["doc_id"], "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
@@ -288,13 +309,14 @@ def near_duplicates(
     )
 
 
-def link_crowds(crowd, links, groups, firsts, texts, shingle, similarity, miss, store):
-    """Link the members of crowded bands through growing numbers of pivots.
+def link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store):
+    """Components after the members of crowded bands are linked, through growing numbers of pivots.
 
-    In each round every band compares its pivots, the members closest to what the
-    band has in common, with its other members outside their component. Pivots
-    then leave the band. It is finished when its members are all in one component
-    or none of them can be alike; no pair between components is left out.
+    In each round every band compares its pivots with its other members outside
+    their component. Pivots are the members closest to what the band has in common,
+    but never of the band's largest component: once all others have been pivots,
+    no pair between components is left. Pivots then leave the band. It is finished
+    when its members are all in one component or none of them can be alike.
     """
     step, pivots = 0, 1
     while True:
@@ -303,19 +325,22 @@ def link_crowds(crowd, links, groups, firsts, texts, shingle, similarity, miss,
             "band", "doc_id", "size", "lone", F.coalesce("component", "doc_id").alias("component")
         )
         # A member stays open while the band has another component and someone small enough to be alike.
-        state = member.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least_size")
+        state = member.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least_size"))
+        state = state.groupBy("band").agg(
+            F.max(F.struct("n", "component"))["component"].alias("main"),
+            F.count(F.lit(1)).alias("components"),
+            F.min("least_size").alias("least_size"),
         )
         own = F.col("size") - F.col("lone")
         possible = 100 * own >= round(100 * similarity) * (F.col("size") + F.greatest(F.col("least_size"), own) - own)
-        member = member.join(state.where("low < high"), "band").where(possible)
+        member = member.join(state.where("components > 1"), "band").where(possible)
         member = store.write(
-            member.select("band", "doc_id", "size", "lone", "component", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)).alias("part")),
+            member.select("band", "doc_id", "size", "lone", "component", "main", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)).alias("part")),
             f"crowd-{step}",
         )
         if member.isEmpty():
-            return links, groups
-        chosen = member.groupBy("band", "part").agg(F.min(F.struct("lone", "doc_id", "size", "component")).alias("p"))
+            return groups
+        chosen = member.where("component != main").groupBy("band", "part").agg(F.min(F.struct("lone", "doc_id", "size", "component")).alias("p"))
         chosen = store.write(
             chosen.select("band", F.col("p.doc_id").alias("a"), F.col("p.size").alias("size_a"), F.col("p.lone").alias("lone_a"), F.col("p.component").alias("component_a")),
             f"pivots-{step}",
@@ -326,8 +351,7 @@ def link_crowds(crowd, links, groups, firsts, texts, shingle, similarity, miss,
         )
         pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
         found = store.write(verified(pairs, firsts, texts, shingle, similarity, miss), f"links-{step}")
-        links = links.unionByName(found)
-        groups = components(links, store, f"groups-{step}")
+        groups = join_components(groups, found, store, f"groups-{step}")
         crowd = member.join(chosen.select("band", F.col("a").alias("doc_id")), ["band", "doc_id"], "left_anti")
         crowd = crowd.select("band", "doc_id", "size", "lone")
         pivots *= PIVOT_GROWTH
