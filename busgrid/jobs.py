@@ -203,6 +203,10 @@ def read_stop_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     return reg.read_stop_gazetteer(corpus(spark, folder).gazetteer)
 
 
+def register_variation_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reg.variation_history(corpus(spark, folder).table("register_snapshots"))
+
+
 def ingest_register(spark: SparkSession, folder: str) -> DataFrame:
     return corpus(spark, folder).register
 
@@ -247,6 +251,34 @@ def extract_service_lines(spark: SparkSession, folder: str, as_of: str = AS_OF,
     return corpus(spark, folder, **selection).service_lines(as_of)
 
 
+def extract_selection(
+    spark: SparkSession, folder: str, save_to: str | None = None, stop_times: bool = False, as_of: str = AS_OF, **selection
+) -> DataFrame:
+    """Service lines of the datasets that the filters of :func:`filter_catalogue` pick.
+
+    Only their files are opened. With ``atco_codes``, only rows in those areas stay.
+    ``save_to`` names a new folder that keeps the extract as ``service_line_areas``,
+    and with ``stop_times`` also the stop times; reports of any later session can
+    read them from there.
+    """
+    c = corpus(spark, folder, **selection)
+    extract = c.service_line_areas
+    if selection.get("atco_codes") is not None:
+        extract = sl.filter_service_areas(extract, selection["atco_codes"])
+    if save_to:
+        extract.write.parquet(f"{save_to}/service_line_areas")
+        if stop_times:
+            c.stop_times.write.parquet(f"{save_to}/stop_times")
+    return sl.service_lines(extract, as_of)
+
+
+def extract_chosen_datasets(spark: SparkSession, folder: str, search: str = "services") -> DataFrame:
+    """Service lines of published datasets that match ``search``, in the areas of the authority lookup."""
+    lookup = corpus(spark, folder).area_lookup.where("atco_area_code IS NOT NULL")
+    codes = sorted(row[0] for row in lookup.select("atco_area_code").distinct().collect())
+    return extract_selection(spark, folder, status="published", search=search, atco_codes=codes, compliant_only=True)
+
+
 # --- stop level ------------------------------------------------------------------------
 
 
@@ -540,6 +572,11 @@ def link_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     return net.link_travel_times(_hops(spark, folder))
 
 
+def scheduled_distance_and_speed(spark: SparkSession, folder: str) -> DataFrame:
+    c = corpus(spark, folder)
+    return net.scheduled_distance_and_speed(st.line_hops(c.resolved), c.gazetteer)
+
+
 def unknown_stop_refs(spark: SparkSession, folder: str) -> DataFrame:
     c = corpus(spark, folder)
     return net.unknown_stop_refs(c.stop_times, c.declared_stops, c.gazetteer)

@@ -344,3 +344,34 @@ def earliest_arrivals(stop_times: DataFrame, source: DataFrame, start_seconds: i
         if improved.isEmpty():
             return best
         best = best.join(improved.select("stop_ref"), "stop_ref", "left_anti").unionByName(improved).checkpoint()
+
+
+def scheduled_distance_and_speed(line_hops: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Distance and mean speed that each line of a document is scheduled to run.
+
+    Stops lie where the document says, else where the gazetteer does. Hops with an
+    end at an unknown position are counted, but add neither distance nor time.
+    """
+    known = gazetteer.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    placed = line_hops
+    for end in ("origin", "target"):
+        stop = F.col(end)
+        places = known.select(F.col("atco_code").alias(f"{end}_ref"), F.struct("latitude", "longitude").alias(f"{end}_place"))
+        declared = F.when(
+            stop["latitude"].isNotNull() & stop["longitude"].isNotNull(), F.struct(stop["latitude"], stop["longitude"])
+        )
+        placed = placed.join(places, stop["stop_ref"] == F.col(f"{end}_ref"), "left").withColumn(
+            f"{end}_place", F.coalesce(declared, f"{end}_place")
+        )
+    metres = great_circle_m(
+        F.col("origin_place.latitude"), F.col("origin_place.longitude"), F.col("target_place.latitude"), F.col("target_place.longitude")
+    )
+    totals = placed.withColumn("km", metres / 1000).groupBy("doc_id", "service_code", "line", "direction").agg(
+        F.sum("starts").alias("journeys"),
+        F.sum("hops").alias("hops"),
+        F.coalesce(F.sum(F.when(F.col("km").isNull(), F.col("hops"))), F.lit(0)).alias("unmeasured_hops"),
+        F.coalesce(F.sum(F.col("km") * F.col("hops")), F.lit(0.0)).alias("distance_km"),
+        F.sum(F.when(F.col("km").isNotNull(), F.col("seconds"))).alias("seconds"),
+    )
+    speed = F.when(F.col("seconds") != 0, F.col("distance_km") / (F.col("seconds") / 3600))
+    return totals.withColumn("mean_speed_kmh", speed).drop("seconds")

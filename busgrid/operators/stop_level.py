@@ -465,6 +465,36 @@ def journey_hops(resolved: DataFrame) -> DataFrame:
     return jp.select("doc_id", j["journey_pos"].cast("int").alias("journey_pos"), F.inline(hops))
 
 
+def line_hops(resolved: DataFrame) -> DataFrame:
+    """Hops of each line between declared stop positions, with how often and how long they run.
+
+    Equal hops of a document's journeys are summed, so what follows works on the
+    few distinct ones. ``starts`` counts the journeys that begin with the hop.
+    """
+    jp = _timed(resolved)
+    j, p = F.col("j"), F.col("p")
+
+    def stop(k: Column) -> Column:
+        visit = F.element_at(p["visits"], k)
+        return F.struct(*[visit[name].alias(name) for name in ("stop_ref", "latitude", "longitude")])
+
+    hops = F.transform(
+        F.sequence(F.lit(1), F.size(p["links"])),
+        lambda k: F.struct(
+            (k == 1).alias("first"),
+            stop(k).alias("origin"),
+            stop(k + 1).alias("target"),
+            (F.element_at(F.col("offsets"), k + 1) - F.element_at(F.col("offsets"), k)).alias("seconds"),
+        ),
+    )
+    line = [p["service_code"].alias("service_code"), j["line"].alias("line"), p["direction"].alias("direction")]
+    return (
+        jp.select("doc_id", *line, F.inline(hops))
+        .groupBy("doc_id", "service_code", "line", "direction", "origin", "target")
+        .agg(F.count_if("first").alias("starts"), F.count(F.lit(1)).alias("hops"), F.sum("seconds").alias("seconds"))
+    )
+
+
 def journeys_with_days(resolved: DataFrame) -> DataFrame:
     """Resolvable journeys with their pattern fields and day label, in one pass."""
     jp = resolvable_journeys(resolved)

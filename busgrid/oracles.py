@@ -20,6 +20,7 @@ ORACLE_SQL: dict[str, str] = {
     "catalogue_history": catalogue.CATALOGUE_HISTORY_SQL,
     "stream_catalogue_snapshot": f"SELECT id, status, dq_score, dq_rag, standard_compliance FROM ({catalogue.CATALOGUE_SQL})",
     "ingest_register": register.REGISTER_SQL,
+    "register_variation_history": register.VARIATION_HISTORY_SQL,
     "register_licences": register.REGISTER_LICENCES_SQL,
     "read_area_lookup": register.AREA_LOOKUP_SQL,
     "read_stop_gazetteer": register.STOP_GAZETTEER_SQL,

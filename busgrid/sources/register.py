@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from busgrid.schemas import AREA_LOOKUP, REGISTER_COLUMNS
@@ -63,6 +63,56 @@ def read_stop_gazetteer(stops: DataFrame) -> DataFrame:
     return stops.select("atco_code", "common_name", "longitude", "latitude")
 
 
+def variation_history(snapshots: DataFrame) -> DataFrame:
+    """How each registration's variation, status and effective date change between snapshots.
+
+    One row per registration and longest unbroken run of snapshots that hold it in
+    the same state. ``valid_to`` is the first snapshot after the run; ``outcome`` says
+    whether that one holds the registration in another state ('changed'), no longer
+    lists it ('dropped') or does not exist yet ('current'). When a snapshot has
+    several lines of a registration, the highest variation counts. Lines collapse
+    to one state per snapshot before the window, which then holds at most one row
+    per snapshot.
+    """
+    day, month, year = (F.split_part("effective_date", F.lit("/"), F.lit(i)) for i in (1, 2, 3))
+    written = F.col("effective_date").rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
+    line = F.struct(
+        F.when(F.col("variation_number").rlike(r"\A[0-9]+\z"), F.col("variation_number").try_cast("int")).alias("variation_number"),
+        F.when(written, F.concat_ws("-", year, month, day).try_cast("date")).alias("effective_date"),
+        F.col("registration_status"),
+    )
+    dates = snapshots.agg(F.array_sort(F.collect_set("snapshot_date")).alias("dates"))
+    states = snapshots.groupBy("reg_no", "snapshot_date").agg(F.max(line).alias("state"))
+    states = states.withColumn("dates", dates.scalar()).select(
+        "reg_no",
+        "snapshot_date",
+        "state",
+        F.array_position("dates", F.col("snapshot_date")).alias("position"),
+        F.try_element_at("dates", (F.array_position("dates", F.col("snapshot_date")) + 1).cast("int")).alias("following"),
+    )
+    in_order = Window.partitionBy("reg_no").orderBy("position")
+    continues = (F.lag("position").over(in_order) == F.col("position") - 1) & F.lag("state").over(in_order).eqNullSafe(F.col("state"))
+    runs = states.select(
+        "*",
+        F.when(continues, 0).otherwise(1).alias("starts"),
+        F.coalesce(F.lead("position").over(in_order) == F.col("position") + 1, F.lit(False)).alias("stays"),
+    ).withColumn("run", F.sum("starts").over(in_order))
+    last = F.max(F.struct("position", "following", "stays"))
+    return (
+        runs.groupBy("reg_no", "run")
+        .agg(F.min("snapshot_date").alias("valid_from"), last.alias("last"), F.first("state").alias("state"))
+        .select(
+            "reg_no",
+            "valid_from",
+            F.col("last.following").alias("valid_to"),
+            "state.variation_number",
+            "state.registration_status",
+            "state.effective_date",
+            F.when(F.col("last.following").isNull(), "current").when(F.col("last.stays"), "changed").otherwise("dropped").alias("outcome"),
+        )
+    )
+
+
 # --- reference SQL ------------------------------------------------------------------
 # DuckDB statements of what the register and lookup jobs return.
 
@@ -80,3 +130,31 @@ SELECT service_code, split_part(service_code, ':', 1) AS licence FROM ({REGISTER
 AREA_LOOKUP_SQL = "SELECT auth_description, area_name, atco_area_code FROM authority_areas"
 
 STOP_GAZETTEER_SQL = "SELECT atco_code, common_name, longitude, latitude FROM stop_points"
+
+VARIATION_HISTORY_SQL = r"""
+WITH dates AS (
+    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS following
+    FROM (SELECT DISTINCT snapshot_date FROM register_snapshots)
+), lines AS (
+    SELECT reg_no, snapshot_date, registration_status,
+           CASE WHEN regexp_full_match(variation_number, '[0-9]+') THEN try_cast(variation_number AS INTEGER) END AS variation_number,
+           CASE WHEN regexp_full_match(effective_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                THEN CAST(try_strptime(effective_date, '%d/%m/%Y') AS DATE) END AS effective_date
+    FROM register_snapshots
+), states AS (
+    SELECT * FROM lines JOIN dates USING (snapshot_date)
+    QUALIFY row_number() OVER (PARTITION BY reg_no, snapshot_date ORDER BY variation_number DESC NULLS LAST,
+                               effective_date DESC NULLS LAST, registration_status DESC NULLS LAST) = 1
+), islands AS (
+    SELECT *, n - row_number() OVER (PARTITION BY reg_no, variation_number, registration_status, effective_date ORDER BY n) AS island
+    FROM states
+), runs AS (
+    SELECT reg_no, min(snapshot_date) AS valid_from, arg_max(struct_pack(d := following), n).d AS valid_to,
+           variation_number, registration_status, effective_date
+    FROM islands GROUP BY reg_no, variation_number, registration_status, effective_date, island
+)
+SELECT reg_no, valid_from, valid_to, variation_number, registration_status, effective_date,
+       CASE WHEN valid_to IS NULL THEN 'current'
+            WHEN (reg_no, valid_to) IN (SELECT (reg_no, snapshot_date) FROM states) THEN 'changed' ELSE 'dropped' END AS outcome
+FROM runs
+"""
