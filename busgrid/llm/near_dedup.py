@@ -324,6 +324,7 @@ def link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store):
         member = crowd.join(groups, "doc_id", "left").select(
             "band", "doc_id", "size", "lone", F.coalesce("component", "doc_id").alias("component")
         )
+        member = store.write(member, f"labelled-{step}")
         # A member stays open while the band has another component and someone small enough to be alike.
         state = member.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least_size"))
         state = state.groupBy("band").agg(
