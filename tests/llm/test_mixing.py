@@ -34,5 +34,15 @@ def test_every_row_gets_its_block(spark):
     assert abs(first.count("source large") - first.count("source small")) <= 1
 
 
+def test_many_small_sources_have_their_own_shares(spark):
+    small = [(i, "x" * 400, f"small {i}") for i in range(1500)]
+    large = [(10_000 + i, "x" * 400, "large") for i in range(1500)]
+    placed = mix_sources(documents(spark, small + large), blocks=200).collect()
+    assert len(placed) == 3000
+    # By the roots of their bytes, the small sources weigh 30,000 and the large one 775.
+    early = Counter(r["source"].split()[0] for r in placed if r["slot"] < 80)
+    assert early["large"] < 0.05 * early["small"]
+
+
 def test_empty_table(spark):
     assert mix_sources(documents(spark, [])).collect() == []
