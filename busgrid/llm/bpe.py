@@ -117,11 +117,14 @@ class PackedPieces(dict):
         return ids
 
 
-def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, keys: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """Encode each whole ``text``: ``doc_id`` and ``ids``, packed as little-endian unsigned 32-bit integers.
 
     A null or empty text has no ids. Every row gives one row, repeated ones and
-    null ids too; other columns are ignored. ``ranks`` is the vocabulary, a few
+    null ids too, and rows keep their order. Of the other columns, those of type
+    long that ``keys`` names stay. ``ranks`` is the vocabulary, a few
     hundred kilobytes, and reaches the executors as a broadcast variable.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
@@ -132,14 +135,15 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
 
         def encode(rows):
             ids = [b"".join(map(pieces.__getitem__, find(text))) if text else b"" for text in rows["text"]]
-            return {"doc_id": rows["doc_id"], "ids": ids}
+            return {**{key: rows[key] for key in keys}, "ids": ids}
 
         return encode
 
-    return map_rows(documents.select("doc_id", "text"), "doc_id long, ids binary", make)
+    schema = "".join(f"{key} long, " for key in keys) + "ids binary"
+    return map_rows(documents.select(*keys, "text"), schema, make)
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Add ``decoded``, the bytes that the packed ``ids`` stand for; null ids decode to no bytes."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
@@ -157,7 +161,8 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
         return decode
 
-    return map_rows(encoded.select("doc_id", "ids"), "doc_id long, ids binary, decoded binary", make)
+    schema = "".join(f"{key} long, " for key in keys) + "ids binary, decoded binary"
+    return map_rows(encoded.select(*keys, "ids"), schema, make)
 
 
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -41,20 +41,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def order_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents in the order of the mixture: part files, and the rows in them, follow its slots."""
+    """Lay all documents in the order of the mixture, which ``place`` numbers with gaps."""
     place = mix_sources(docs).select("doc_id", "slot").distinct()
     order = ["slot", F.xxhash64("doc_id")]
-    return docs.join(place, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    mixed = docs.join(place, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed.select(*docs.columns, F.monotonically_increasing_id().alias("place"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed as little-endian unsigned 32-bit integers, with the digest of their decoding."""
+    """Token ids of every document, packed as little-endian unsigned 32-bit integers, with the digest of their decoding.
+
+    Rows are laid by ``place``, the order of the mixture. A reader that splits
+    files may take them in another order, so ``place`` stays in the table.
+    """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    keys = ("doc_id", "place")
+    laid = docs.repartitionByRange("place").sortWithinPartitions("place")
+    return decode_ids(encode_texts(laid, ranks, keys=keys), ranks, keys).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         "ids",
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "place",
     )
 
 

@@ -22,6 +22,21 @@ def test_stages_drop_junk_and_copies_only(spark, tmp_path):
     assert all(r["decoded_sha256"] == hashlib.sha256(text[r["doc_id"]].encode()).hexdigest() for r in out)
 
 
+def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
+    docs = documents(spark, [(i, prose(i, 30 + i % 50), f"site{i % 3}") for i in range(300)]).select("doc_id", "text", "source")
+    corpus_pipeline.order_mixture(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    slot = {r["doc_id"]: r["slot"] for r in corpus_pipeline.mix_sources(docs).collect()}
+    # The reader packs the largest splits first, so its order is not that of the files.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(tokens) == 300
+    assert [r["place"] for r in tokens] == sorted({r["place"] for r in tokens})
+    assert [slot[r["doc_id"]] for r in tokens] == sorted(slot.values())
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
