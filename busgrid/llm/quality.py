@@ -18,6 +18,11 @@ from busgrid.storage import TableStore
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+MAX_SYMBOLS_PER_100_WORDS = 10
+#: Mean characters of a word in running text.
+WORD_LENGTHS = (3, 10)
+#: Scripts that put no space between words, so that the mean says nothing.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 WINDOW = 8
 #: A host is rejected when its shrunk share of failing documents exceeds this.
 MAX_HOST_FAILURE_RATE = 0.5
@@ -77,12 +82,31 @@ def text_measures(text: Column) -> Column:
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            _once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _once(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup"))).alias("lines"),
+            F.when(F.char_length(F.array_join(w, "")) > WORD_LENGTHS[1] * F.size(w), F.regexp_count(body, F.lit(UNSPACED)))
+            .otherwise(F.lit(0))
+            .alias("n_unspaced"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
         ),
     )
 
 
+def junk(m: Column) -> Column:
+    """Whether the measures ``m`` of a text are not those of running text.
+
+    That is over 10 symbols per 100 words, over a third of the lines repeated, or
+    words of under 3 or over 10 characters on average; long ones are no sign in
+    scripts without spaces.
+    """
+    shortest, longest = WORD_LENGTHS
+    return (
+        (100 * m["n_symbols"] > MAX_SYMBOLS_PER_100_WORDS * m["n_words"])
+        | (3 * m["lines"]["n_dup"] > m["lines"]["n"])
+        | (m["word_chars"] < shortest * m["n_words"])
+        | ((m["word_chars"] > longest * m["n_words"]) & (2 * m["n_unspaced"] < m["word_chars"]))
+    )
+
+
 def host_verdicts(measured: DataFrame, host: str = "source", max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """Judge every non-null host: ``host``, ``n_docs``, ``n_failed``, ``failure_rate`` (shrunk) and ``rejected``.
 
@@ -93,7 +117,7 @@ def host_verdicts(measured: DataFrame, host: str = "source", max_rate: float = M
     hosts = (
         measured.where(F.col(host).isNotNull())
         .groupBy(F.col(host).alias("host"))
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
     )
     rate = F.col("n_failed") / F.col("n_docs")
     total = hosts.agg(
@@ -126,16 +150,28 @@ def quality_rules(documents: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
     Takes ``doc_id``, ``text`` and the host in ``source``. Returns one row per
     input row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under 20 words, or over
-    30 % of the words in repeated windows) and ``kept``. A document is kept if it
-    passed and its host is not rejected. A null host is no host: such documents
+    30 % of the words in repeated windows) and ``kept``. A document fails by these
+    two rules or as ``junk``. It is kept if it passed and its host, whose failures
+    count both, is not rejected. A null host is no host: such documents
     are judged by their text only. Null and empty texts fail. Repeated rows count
     as often as they occur.
     """
     measured = documents.select("doc_id", "source", F.explode(F.array(text_measures(F.col("text")))).alias("m"))
     words, repeated = F.col("m.n_words"), F.col("m.n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+    base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     measured = TableStore(documents.sparkSession).write(
-        measured.select("doc_id", "source", "m.*", failed.alias("base_failed")), "quality-measures"
+        measured.select(
+            "doc_id",
+            "source",
+            "m.n_words",
+            "m.word_chars",
+            "m.n_symbols",
+            F.col("m.lines.n_dup").cast("long").alias("n_dup_lines"),
+            "m.n_repeat_words",
+            base_failed.alias("base_failed"),
+            (base_failed | junk(F.col("m"))).alias("failed"),
+        ),
+        "quality-measures",
     )
     rejected = host_verdicts(measured, max_rate=max_rate).where("rejected").select(F.col("host"))
     return measured.join(rejected, measured["source"] == rejected["host"], "left").select(
@@ -146,7 +182,7 @@ def quality_rules(documents: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & F.col("host").isNull()).alias("kept"),
+        (~F.col("failed") & F.col("host").isNull()).alias("kept"),
     )
 
 

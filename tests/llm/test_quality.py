@@ -42,6 +42,18 @@ def test_hosts_condemn_and_spare_documents(spark):
     assert kept == {*range(40), 200, 202}
 
 
+def test_junk_fails_and_condemns_its_host(spark):
+    # All texts have enough words and no repeated window; they are made up to look like junk.
+    symbols = [(i, " # | ".join(prose(i, 40).split()), "symbols") for i in range(30)]
+    lines = [(100 + i, "\n".join(["top", "top", "top", "top", *(prose(i, 40)[k : k + 60] for k in (0, 60, 120))]), "lines") for i in range(30)]
+    short = [(200 + i, " ".join(prose(i, 400).replace(" ", "")[:60]), "letters") for i in range(30)]
+    good = [(300 + i, prose(i, 40), "good") for i in range(30)] + [(400, prose(400, 40), "symbols")]
+    unspaced = [(500, " ".join(chr(0x4E00 + 20 * i + k) * 12 for i, k in enumerate(range(30))), None)]
+    found = quality_rules(documents(spark, symbols + lines + short + good + unspaced)).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == {*range(300, 330), 500}
+
+
 def test_empty_table_and_prior(spark):
     assert quality_rules(documents(spark, [])).collect() == []
     assert prior_strength(0.5, 100, 1, 25.0, 10_000.0) == 1.0
