@@ -73,15 +73,13 @@ def pfair_order(
 ) -> list[tuple[str, int]]:
     """Lay all blocks in order: (stream, block number from 0) by slot.
 
-    Weights are relative and taken as whole thousandths of their sum, one at
-    least, so that release times and deadlines are exact. Streams without a
+    Weights are relative, and release times and deadlines exact. Streams without a
     weight or with one of zero or less follow when the others have run out, and
     weigh 1 each. For streams of several sources, ``shared`` has the times at
     which their blocks end, in blocks by weight.
     """
     shared = shared or {}
-    total = sum(w for s, w in weights.items() if w > 0 and s in blocks)
-    share = {s: max(1, round(1000 * weights[s] / total)) * Fraction(total) / 1000 for s in blocks if weights.get(s, 0) > 0}
+    share = {s: Fraction(weights[s]) for s in blocks if weights.get(s, 0) > 0}
 
     def ends(stream: str) -> list[Fraction]:
         return shared.get(stream) or [i / share.get(stream, Fraction(1)) for i in range(1, blocks[stream] + 1)]

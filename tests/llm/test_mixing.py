@@ -17,6 +17,11 @@ def test_shares_are_less_than_one_block_off():
     assert seen == blocks
 
 
+def test_weights_are_not_rounded():
+    order = pfair_order({"a": 4998, "b": 2}, {"a": 0.9996, "b": 0.0004})
+    assert order.index(("b", 0)) < 2500 <= order.index(("b", 1))
+
+
 def test_streams_that_run_out_or_have_no_weight():
     order = pfair_order({"a": 2, "b": 10, "none": 3}, {"a": 1, "b": 1, "none": 0, "absent": 9})
     assert Counter(s for s, _ in order) == {"a": 2, "b": 10, "none": 3}
