@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 
@@ -210,6 +210,7 @@ KINDS = (
 _MAIL = re.compile(r"(?<![\w.+%\-])[A-Za-z0-9._%+\-]{1,64}@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}")
 _NUMBERS = [(name, re.compile(form), replace) for name, form, replace in KINDS]
 _HINT = re.compile(r"\d")
+_END = re.compile(r"(?<=[A-Za-z0-9])(?![A-Za-z0-9])" + _AFTER)
 
 
 class Pseudonymiser:
@@ -223,17 +224,31 @@ class Pseudonymiser:
     def _replace(self, change: Callable, text: str) -> str | None:
         return change(self.feistel, text, self.back)
 
+    def find(self, form: re.Pattern, change: Callable, text: str, taken: list[tuple]) -> Iterator[tuple[int, int, str]]:
+        """Start, end and new text of each valid value of a form outside the ``taken`` places.
+
+        A form can run on into a number that follows, or start with one that stands
+        before. So where a match is not valid, shorter ones from the same start are
+        tried, the longest first, and then the later starts in it.
+        """
+        at = 0
+        while m := form.search(text, at):
+            start, at = m.start(), m.start() + 1
+            for end in (m.end(), *(e for e in range(m.end() - 1, start, -1) if _END.match(text, e))):
+                if any(a < end and start < b for a, b, *_ in taken) or (end < m.end() and not form.fullmatch(text, start, end)):
+                    continue
+                new = self.replace(change, text[start:end])
+                if new is not None:
+                    yield start, end, new
+                    at = end
+                    break
+
     def __call__(self, text: str) -> tuple[str, list[dict]]:
         """The new text, and kind, start and length of each replaced value in it."""
         found: list[tuple[int, int, str, str]] = []
         searches = [("mail", _MAIL, mail)] * ("@" in text) + _NUMBERS * bool(_HINT.search(text))
         for kind, form, change in searches:
-            for m in form.finditer(text):
-                if any(start < m.end() and m.start() < end for start, end, _, _ in found):
-                    continue
-                new = self.replace(change, m[0])
-                if new is not None:
-                    found.append((m.start(), m.end(), kind, new))
+            found += [(start, end, kind, new) for start, end, new in self.find(form, change, text, found)]
         out, at = [], 0
         for start, end, _, new in sorted(found):
             out += [text[at:start], new]

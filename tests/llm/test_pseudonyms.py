@@ -54,6 +54,24 @@ def test_what_only_looks_like_personal_data_stays():
         assert Pseudonymiser(b"key")(text) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("value", "before", "after"),
+    [
+        ("4111 1111 1111 1111", "", " 123"),
+        ("4111 1111 1111 1111", "", " 12/27"),
+        ("4111 1111 1111 1111", "77 ", ""),
+        ("212-555-0143", "12 ", ""),
+        ("212-555-0143", "4111 1111 1111 1111 ", ""),
+        ("BE68 5390 0754 7034", "", " 1234"),
+    ],
+)
+def test_values_beside_other_numbers(value, before, after):
+    change = Pseudonymiser(b"key")
+    alone = change(value)[0]
+    assert alone != value
+    assert change(f"{before}{value}{after}")[0] == f"{change(before)[0]}{alone}{after}"
+
+
 def test_permutations_are_one_to_one():
     f = Feistel(b"key")
     for size in (1, 2, 10, 1000):
