@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
@@ -23,6 +24,7 @@ from busgrid.llm.common import map_rows, table
 KEY_SETTING = "busgrid.pseudonym.key"
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_OTHER_DIGIT = re.compile(r"(?![0-9])\d")
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 
@@ -75,6 +77,24 @@ def _only_digits(text: str) -> str:
     return "".join(c for c in text if c in DIGITS)
 
 
+def in_ascii(text: str) -> str:
+    """The text with decimal digits of all scripts as 0 to 9."""
+    return text if text.isascii() else _OTHER_DIGIT.sub(lambda m: str(unicodedata.decimal(m[0])), text)
+
+
+def in_script(new: str, old: str) -> str:
+    """``new`` with its digits in the scripts of those of ``old``, one by one; further ones follow the last."""
+    if old.isascii():
+        return new
+    zeros = [ord(c) - unicodedata.decimal(c) for c in old if c.isdecimal()]
+    out, k = [], 0
+    for c in new:
+        if c in DIGITS and zeros:
+            c, k = chr(zeros[min(k, len(zeros) - 1)] + int(c)), k + 1
+        out.append(c)
+    return "".join(out)
+
+
 def card(f: Feistel, text: str, back: bool) -> str | None:
     """13 to 19 digits with a right check digit; the first digit, which names the scheme, stays."""
     digits = _only_digits(text)
@@ -244,14 +264,18 @@ class Pseudonymiser:
                     break
 
     def __call__(self, text: str) -> tuple[str, list[dict]]:
-        """The new text, and kind, start and length of each replaced value in it."""
+        """The new text, and kind, start and length of each replaced value in it.
+
+        Digits of other scripts count as 0 to 9, and pseudonyms are written in them again.
+        """
+        plain = in_ascii(text)
         found: list[tuple[int, int, str, str]] = []
-        searches = [("mail", _MAIL, mail)] * ("@" in text) + _NUMBERS * bool(_HINT.search(text))
+        searches = [("mail", _MAIL, mail)] * ("@" in text) + _NUMBERS * bool(_HINT.search(plain))
         for kind, form, change in searches:
-            found += [(start, end, kind, new) for start, end, new in self.find(form, change, text, found)]
+            found += [(start, end, kind, new) for start, end, new in self.find(form, change, plain, found)]
         out, at = [], 0
         for start, end, _, new in sorted(found):
-            out += [text[at:start], new]
+            out += [text[at:start], in_script(new, text[start:end])]
             at = end
         spans = [{"kind": kind, "start": start, "length": end - start} for start, end, kind, _ in sorted(found)]
         return "".join([*out, text[at:]]), spans

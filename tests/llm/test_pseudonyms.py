@@ -72,6 +72,17 @@ def test_values_beside_other_numbers(value, before, after):
     assert change(f"{before}{value}{after}")[0] == f"{change(before)[0]}{alone}{after}"
 
 
+@pytest.mark.parametrize("zero", ["\u0660", "\uff10", "\u0966"])
+@pytest.mark.parametrize("kind", ["card", "phone", "social_security", "address", "day"])
+def test_digits_of_other_scripts(kind, zero):
+    script = {ord("0") + d: ord(zero) + d for d in range(10)}
+    value = VALUES[kind].translate(script)
+    new, spans = Pseudonymiser(b"key")(f"é {value}.")
+    assert [s["kind"] for s in spans] == [kind]
+    assert new == f"é {Pseudonymiser(b'key')(VALUES[kind])[0].translate(script)}."
+    assert Pseudonymiser(b"key", back=True)(new)[0] == f"é {value}."
+
+
 def test_permutations_are_one_to_one():
     f = Feistel(b"key")
     for size in (1, 2, 10, 1000):
