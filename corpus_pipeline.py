@@ -2,8 +2,8 @@
 
 Every stage reads all documents that the one before kept. Between stages the
 documents lie in Parquet, so a lost executor never costs more than one stage.
-Documents without a doc_id cannot be followed through the stages; the first one
-drops them.
+Every row follows its own verdict, also where a doc_id is null or repeats: rows are
+told apart by their texts, of which only one of each is left after exact dedup.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busgrid.llm.bpe import RANKS_FILE, decode_ids, encode_texts, read_ranks
+from busgrid.llm.common import ascii_lower
 from busgrid.llm.exact_dedup import exact_duplicates
 from busgrid.llm.mixing import mix_sources
 from busgrid.llm.near_dedup import near_duplicates
@@ -21,30 +22,39 @@ from busgrid.llm.quality import quality_rules
 from busgrid.storage import TableStore
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
-    return _kept(docs, quality_rules(docs))
+    row = F.struct("doc_id", "source", F.sha2("text", 256).alias("digest"))
+    kept = quality_rules(docs.withColumn("doc_id", row)).where("kept").select(F.col("doc_id").alias("row")).distinct()
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest doc_id of each text, and of rows that repeat it only one."""
-    return _kept(docs, exact_duplicates(docs)).dropDuplicates(["doc_id", "text"])
+    """Keep the document with the largest doc_id of each text, and of rows that repeat it only one.
+
+    ``row_id`` numbers the rows that stay.
+    """
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("keep_id"), "text_sha256").distinct()
+    texts = docs.withColumn("text_sha256", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
+    same = (texts["text_sha256"] == kept["text_sha256"]) & texts["doc_id"].eqNullSafe(kept["keep_id"])
+    once = texts.join(kept, same, "left_semi").dropDuplicates(["text_sha256"])
+    return once.select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are 80 % alike."""
-    return _kept(docs, near_duplicates(docs))
+    """Keep the document with the smallest doc_id of each group whose five-word shingles are 80 % alike."""
+    groups = near_duplicates(docs.withColumn("doc_id", F.col("row_id"))).select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("row_id"))
+    return docs.join(kept, "row_id", "left_semi").drop("row_id")
 
 
 def order_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay all documents in the order of the mixture, which ``place`` numbers with gaps."""
-    place = mix_sources(docs).select("doc_id", "slot").distinct()
-    order = ["slot", F.xxhash64("doc_id")]
-    mixed = docs.join(place, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    digest = F.sha2("text", 256)
+    place = mix_sources(docs.withColumn("doc_id", digest)).select(F.col("doc_id").alias("digest"), "slot")
+    order = ["slot", "digest"]
+    mixed = docs.withColumn("digest", digest).join(place, "digest").repartitionByRange(*order).sortWithinPartitions(*order)
     return mixed.select(*docs.columns, F.monotonically_increasing_id().alias("place"))
 
 

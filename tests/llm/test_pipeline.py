@@ -3,6 +3,8 @@
 import hashlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import awkward, documents, prose
 
@@ -16,16 +18,28 @@ def test_stages_drop_junk_and_copies_only(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     ids = Counter(r["doc_id"] for r in out)
     assert set(ids.values()) == {1}
-    # 1 and 2 are the same text; documents without words, with few words or without an id are gone.
-    assert set(ids) == {2, 6, *range(100, 130), 201} - {101}
+    # 1, 2 and a document without an id are the same text; documents without words or with few words are gone.
+    assert set(ids) == {None, 2, 6, *range(100, 130), 201} - {101}
     text = {r[0]: r[1] for r in rows}
     assert all(r["decoded_sha256"] == hashlib.sha256(text[r["doc_id"]].encode()).hexdigest() for r in out)
 
 
+def test_each_row_follows_its_own_verdict(spark, tmp_path):
+    texts = [prose(i, 60) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, "too short"), (7, texts[3]), (8, texts[4])]
+    documents(spark, [*rows, (None, texts[4]), (9, texts[4] + " more")]).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert Counter(r["doc_id"] for r in out) == {None: 2, 7: 2, 8: 1}
+    assert hashlib.sha256(b"too short").hexdigest() not in {r["decoded_sha256"] for r in out}
+
+
 def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
     docs = documents(spark, [(i, prose(i, 30 + i % 50), f"site{i % 3}") for i in range(300)]).select("doc_id", "text", "source")
     corpus_pipeline.order_mixture(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
-    slot = {r["doc_id"]: r["slot"] for r in corpus_pipeline.mix_sources(docs).collect()}
+    by_text = docs.withColumn("doc_id", F.sha2("text", 256))
+    slot = {r["doc_id"]: r["slot"] for r in corpus_pipeline.mix_sources(by_text).collect()}
     # The reader packs the largest splits first, so its order is not that of the files.
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:
@@ -34,7 +48,7 @@ def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(tokens) == 300
     assert [r["place"] for r in tokens] == sorted({r["place"] for r in tokens})
-    assert [slot[r["doc_id"]] for r in tokens] == sorted(slot.values())
+    assert [slot[r["decoded_sha256"]] for r in tokens] == sorted(slot.values())
 
 
 def test_empty_table(spark, tmp_path):
