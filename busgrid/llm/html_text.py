@@ -107,6 +107,12 @@ class PageTree(HTMLParser):
         self.close()
         self.end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...`` as browsers do, as a comment up to the next ``>``, unless it is character data."""
+        if self.rawdata[i : i + 9].upper() == "<![CDATA[":
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.run).split())
         if text:

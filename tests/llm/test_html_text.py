@@ -44,6 +44,15 @@ def test_characters_and_white_space(model):
     assert text == f"Fish & chips é to day{prose(3, 20)}"
 
 
+def test_unknown_declarations_are_comments(spark, model):
+    for odd in ("<![x]>", "<![-- c --]>", "<![ >", "<![if !IE]>", "<![endif]>", "<![CDATA[ x ]]>", "<!x>"):
+        html = f"<article><p>{prose(8, 20)}</p>{odd}<p>{prose(9, 20)}</p></article>"
+        assert model.main_text(html) == f"{prose(8, 20)}\n{prose(9, 20)}", odd
+        assert model.main_text(html + odd[:-1]) == f"{prose(8, 20)}\n{prose(9, 20)}", odd
+    pages = spark.createDataFrame([(1, "u", page(1) + "<![x]>", None, "x")], PAGE_SCHEMA)
+    assert extract_main_text(pages, fit_content_model(pages)).count() == 1
+
+
 def test_awkward_pages(spark, model):
     deep = "<div>" * 3000 + prose(5, 30)
     bodies = [None, "", "   ", "<", "<p", "</div></p>", "<!-- open", "<script>x", deep, "<article>" + prose(6, 50_000)]
