@@ -285,7 +285,8 @@ def pseudonymise(documents: DataFrame, key: bytes, back: bool = False) -> DataFr
     """Replace personal data in every whole text: ``doc_id``, ``text``, ``n_replaced`` and ``replaced``.
 
     ``replaced`` lists kind, start and length of each pseudonym; lengths never
-    change, but for network addresses. ``back`` undoes pseudonyms made with the same key. A null text stays
+    change, but for network addresses. ``back`` undoes pseudonyms made with the same key, except
+    where one happens to be valid together with a number right beside it. A null text stays
     null, each row gives one row, and texts without personal data stay as they are.
     """
 
