@@ -26,14 +26,29 @@ def table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    """The batch in consecutive parts of about ``most_bytes``; a longer row is a part of its own."""
+    if not most_bytes or batch.nbytes <= most_bytes or batch.num_rows < 2:
+        yield batch
+        return
+    middle = batch.num_rows // 2
+    yield from slices(batch.slice(0, middle), most_bytes)
+    yield from slices(batch.slice(middle), most_bytes)
+
+
 def map_rows(
-    df: DataFrame, schema: str, make: Callable[[], Callable[[dict[str, list]], dict[str, list]]]
+    df: DataFrame,
+    schema: str,
+    make: Callable[[], Callable[[dict[str, list]], dict[str, list]]],
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Map column lists to column lists, one Arrow batch at a time.
 
     ``make`` runs once per task and returns the function for its batches, so
     that dictionaries and models are built once, not per batch. The output has
     the columns of ``schema``, which the function returns as equally long lists.
+    With ``batch_bytes``, larger batches are handed over in parts of that size, so
+    that memory follows the bytes and not the number of rows.
     """
 
     arrow = to_arrow_schema(StructType.fromDDL(schema))
@@ -41,7 +56,8 @@ def map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            out = work({name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)})
-            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow)
+            for part in slices(batch, batch_bytes):
+                out = work({name: part.column(i).to_pylist() for i, name in enumerate(part.schema.names)})
+                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
