@@ -56,30 +56,28 @@ def earlier_copies(documents: DataFrame, hashes: DataFrame) -> DataFrame:
     ``hashes`` holds the text hash of every document. The other side of the
     self-join has one row per text, its smallest doc_id. Rows of a very frequent
     text are dealt over several tasks, each with a copy of that row. At most
-    ``HOT_SHARE`` texts can be that frequent, so their list is small enough to broadcast.
+    ``HOT_SHARE`` texts can be that frequent, so their list is small enough to
+    broadcast. All other texts are joined where they were grouped, without moving again.
     """
     counts = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
     total = hashes.count()
     hot = counts.where(F.col("n") * HOT_SHARE > total).where("n > 1").select(
         "hash", F.ceil(F.col("n") * HOT_SHARE / total).cast("int").alias("spread")
     )
-    texts = documents.select("doc_id", "part", "text", F.xxhash64("text").alias("hash"))
-    texts = texts.join(F.broadcast(hot), "hash", "left").withColumn("spread", F.coalesce("spread", F.lit(1)))
-    later = texts.withColumn("deal", F.pmod(F.xxhash64("doc_id"), "spread").cast("int"))
-    first = (
-        texts.where("doc_id is not null")
-        .groupBy("hash", "text")
-        .agg(F.min("doc_id").alias("first_id"), F.max("spread").alias("spread"))
-        .select("hash", "text", "first_id", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("deal"))
-    )
-    a, b = later.alias("a"), first.alias("b")
-    same = (
-        (F.col("a.hash") == F.col("b.hash"))
-        & (F.col("a.deal") == F.col("b.deal"))
-        & (F.col("a.text") == F.col("b.text"))
-        & (F.col("b.first_id") < F.col("a.doc_id"))
+    texts = documents.select("doc_id", "part", "text", F.xxhash64("text").alias("hash")).join(F.broadcast(hot), "hash", "left")
+
+    def later(copies: DataFrame, firsts: DataFrame, *keys: str) -> DataFrame:
+        same = [copies[key] == firsts[key] for key in ("hash", "text", *keys)]
+        return copies.join(firsts, [*same, firsts["first_id"] < copies["doc_id"]], "left_semi").select("doc_id", "part", "hash")
+
+    rare, frequent = texts.where("spread is null"), texts.where("spread is not null")
+    first, first_frequent = (
+        df.where("doc_id is not null").groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"), F.max("spread").alias("spread"))
+        for df in (rare, frequent)
     )
-    return a.join(b, same, "left_semi").select("doc_id", "part", "hash")
+    dealt = frequent.withColumn("deal", F.pmod(F.xxhash64("doc_id"), "spread").cast("int"))
+    to_all = first_frequent.withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
+    return later(rare, first).unionByName(later(dealt, to_all, "deal"))
 
 
 def failure_combinations(documents: DataFrame, labels: DataFrame, part: str = "lang") -> DataFrame:
