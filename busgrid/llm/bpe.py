@@ -28,7 +28,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's authors split a text before merging: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 32
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
+#: Texts are handed to the encoder and decoder in batches of about this size.
+BATCH_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -140,7 +142,7 @@ def encode_texts(
         return encode
 
     schema = "".join(f"{key} long, " for key in keys) + "ids binary"
-    return map_rows(documents.select(*keys, "text"), schema, make)
+    return map_rows(documents.select(*keys, "text"), schema, make, BATCH_BYTES)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -162,7 +164,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], keys: tuple[str, ...
         return decode
 
     schema = "".join(f"{key} long, " for key in keys) + "ids binary, decoded binary"
-    return map_rows(encoded.select(*keys, "ids"), schema, make)
+    return map_rows(encoded.select(*keys, "ids"), schema, make, BATCH_BYTES)
 
 
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -26,6 +26,8 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 WINDOW = 8
 #: A host is rejected when its shrunk share of failing documents exceeds this.
 MAX_HOST_FAILURE_RATE = 0.5
+#: The verdict on a host with more than one in this many documents is broadcast.
+HOT_SHARE = 4096
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -159,7 +161,8 @@ def quality_rules(documents: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
     measured = documents.select("doc_id", "source", F.explode(F.array(text_measures(F.col("text")))).alias("m"))
     words, repeated = F.col("m.n_words"), F.col("m.n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    measured = TableStore(documents.sparkSession).write(
+    store = TableStore(documents.sparkSession)
+    measured = store.write(
         measured.select(
             "doc_id",
             "source",
@@ -173,8 +176,16 @@ def quality_rules(documents: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
         ),
         "quality-measures",
     )
-    rejected = host_verdicts(measured, max_rate=max_rate).where("rejected").select(F.col("host"))
-    return measured.join(rejected, measured["source"] == rejected["host"], "left").select(
+    hosts = store.write(host_verdicts(measured, max_rate=max_rate), "hosts")
+    total = hosts.agg(F.sum("n_docs")).first()[0] or 0
+    # At most HOT_SHARE hosts are that large. Their documents stay where they are; only those of small hosts are shuffled.
+    large = F.col("n_docs") * HOT_SHARE > total
+    known = measured.join(F.broadcast(hosts.where(large).select("host", "rejected")), F.col("source") == F.col("host"), "left")
+    small = hosts.where(~large & F.col("rejected")).select("host", "rejected")
+    settled = known.where(F.col("host").isNotNull() | F.col("source").isNull())
+    others = known.where(F.col("host").isNull() & F.col("source").isNotNull()).drop("host", "rejected")
+    others = others.join(small, F.col("source") == F.col("host"), "left")
+    return settled.unionByName(others).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -182,7 +193,7 @@ def quality_rules(documents: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("failed") & F.col("host").isNull()).alias("kept"),
+        (~F.col("failed") & ~F.coalesce("rejected", F.lit(False))).alias("kept"),
     )
 
 

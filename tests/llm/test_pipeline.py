@@ -9,12 +9,18 @@ import corpus_pipeline
 from tests.llm.rows import awkward, documents, prose
 
 
+def table(spark, rows):
+    """Documents with more columns, named like ones that the stages add."""
+    names = ("row", "row_id", "place", "text_sha256", "digest", "keep_id", "kept", "kept_row", "ROW_ID_")
+    return documents(spark, rows).select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+
+
 def test_stages_drop_junk_and_copies_only(spark, tmp_path):
     clean = [(100 + i, prose(300 + i, 60), f"site{i % 3}") for i in range(30)]
     near = (200, clean[0][1] + " more", "site1")
     copy = (201, clean[1][1].upper(), "site2")
     rows = [r for r in awkward(2000) if r[0] != 9] + clean + [near, copy, copy]
-    documents(spark, rows).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     ids = Counter(r["doc_id"] for r in out)
     assert set(ids.values()) == {1}
@@ -27,7 +33,7 @@ def test_stages_drop_junk_and_copies_only(spark, tmp_path):
 def test_each_row_follows_its_own_verdict(spark, tmp_path):
     texts = [prose(i, 60) for i in range(6)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, "too short"), (7, texts[3]), (8, texts[4])]
-    documents(spark, [*rows, (None, texts[4]), (9, texts[4] + " more")]).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(
+    table(spark, [*rows, (None, texts[4]), (9, texts[4] + " more")]).write.parquet(
         str(tmp_path / "documents.parquet")
     )
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -52,5 +58,5 @@ def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
 
 
 def test_empty_table(spark, tmp_path):
-    documents(spark, []).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
