@@ -22,51 +22,67 @@ from busgrid.llm.quality import quality_rules
 from busgrid.storage import TableStore
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of the table has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
-    row = F.struct("doc_id", "source", F.sha2("text", 256).alias("digest"))
-    kept = quality_rules(docs.withColumn("doc_id", row)).where("kept").select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", row).join(kept, "row", "left_semi").select(*docs.columns)
+    row = F.struct(docs["doc_id"], docs["source"], F.sha2(docs["text"], 256))
+    named = docs.select(row.alias("doc_id"), "source", "text")
+    kept = quality_rules(named).where("kept").select(F.col("doc_id").alias("row")).distinct()
+    return docs.join(kept, row == kept["row"], "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest doc_id of each text, and of rows that repeat it only one.
 
-    ``row_id`` numbers the rows that stay.
+    One more column, the last one, numbers the rows that stay.
     """
     kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("keep_id"), "text_sha256").distinct()
-    texts = docs.withColumn("text_sha256", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
-    same = (texts["text_sha256"] == kept["text_sha256"]) & texts["doc_id"].eqNullSafe(kept["keep_id"])
-    once = texts.join(kept, same, "left_semi").dropDuplicates(["text_sha256"])
-    return once.select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
+    digest, number = free_name(docs, "text_sha256"), free_name(docs, "row_id")
+    texts = docs.withColumn(digest, F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
+    same = (texts[digest] == kept["text_sha256"]) & texts["doc_id"].eqNullSafe(kept["keep_id"])
+    once = texts.join(kept, same, "left_semi").dropDuplicates([digest])
+    return once.select(*docs.columns, F.monotonically_increasing_id().alias(number))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group whose five-word shingles are 80 % alike."""
-    groups = near_duplicates(docs.withColumn("doc_id", F.col("row_id"))).select(F.col("doc_id").alias("row_id"), "component_id")
+    """Keep the document with the smallest doc_id of each group whose five-word shingles are 80 % alike.
+
+    The last column numbers the rows; it is not passed on.
+    """
+    number = docs.columns[-1]
+    rows = docs.select(F.col(number).alias("row_id"), "doc_id")
+    groups = near_duplicates(docs.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
-    kept = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("row_id"))
-    return docs.join(kept, "row_id", "left_semi").drop("row_id")
+    kept = rows.join(groups, "row_id").groupBy("component_id").agg(first.alias("kept_row")).select("kept_row")
+    return docs.join(kept, docs[number] == kept["kept_row"], "left_semi").drop(number)
 
 
 def order_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents in the order of the mixture, which ``place`` numbers with gaps."""
-    digest = F.sha2("text", 256)
-    place = mix_sources(docs.withColumn("doc_id", digest)).select(F.col("doc_id").alias("digest"), "slot")
-    order = ["slot", "digest"]
-    mixed = docs.withColumn("digest", digest).join(place, "digest").repartitionByRange(*order).sortWithinPartitions(*order)
-    return mixed.select(*docs.columns, F.monotonically_increasing_id().alias("place"))
+    """Lay all documents in the order of the mixture, which one more column, the last one, numbers with gaps."""
+    named = docs.select(F.sha2("text", 256).alias("doc_id"), "source", "text")
+    slots = mix_sources(named).select(F.col("doc_id").alias("digest"), "slot")
+    place = free_name(docs, "place")
+    mixed = docs.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest")).join(slots, "digest")
+    mixed = mixed.repartitionByRange("slot", "digest").sortWithinPartitions("slot", "digest")
+    return mixed.select("row.*", F.monotonically_increasing_id().alias(place))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as little-endian unsigned 32-bit integers, with the digest of their decoding.
 
-    Rows are laid by ``place``, the order of the mixture. A reader that splits
-    files may take them in another order, so ``place`` stays in the table.
+    Rows are laid by ``place``, the order of the mixture, which is the last column.
+    A reader that splits files may take them in another order, so it stays in the table.
     """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     keys = ("doc_id", "place")
-    laid = docs.repartitionByRange("place").sortWithinPartitions("place")
+    laid = docs.select("doc_id", "text", F.col(docs.columns[-1]).alias("place")).repartitionByRange("place").sortWithinPartitions("place")
     return decode_ids(encode_texts(laid, ranks, keys=keys), ranks, keys).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
