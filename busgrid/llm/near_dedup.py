@@ -6,22 +6,24 @@ a batch of signature values at a time: as soon as the posterior probability that
 its similarity reaches the threshold falls below the chosen miss probability, it
 is dropped. Pairs that survive are verified on their full shingle sets.
 
-Work stays linear in large groups. Documents with equal sets count as one from
-the start. In a band value that many documents share, a few pivots are compared
-with all members at a time, and members that are linked by then need no further
-comparison with each other. Shingles that no other member has bound the
-similarity a document can reach, which settles most of the rest exactly.
+Work stays near linear in large groups. Documents with equal sets count as one
+from the start. Where many documents share a band value, all are compared with one
+of them, the centre, and from then on stand for their differences from it. Those
+close to the centre are one group with it. Another pair can only be alike if one of
+the two is not close to the centre, and then they share a known part of their
+differences, so only documents with a rare difference in common are looked at again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from busgrid.llm.common import map_rows, table
 from busgrid.storage import TableStore
@@ -31,10 +33,14 @@ SIMILARITY = 0.8
 #: Probability to miss a pair that lies exactly at the threshold.
 MISS = 1e-5
 BAND_ROWS = 5
-#: Band values with more members than this are compared through pivots, others pair by pair.
+#: Groups with more members than this outside their largest component are compared through a centre, others pair by pair.
 CROWD = 12
 BATCH = 16
-PIVOT_GROWTH = 8
+#: Texts are compared in batches of this size, and this many shingles are kept for the next comparisons.
+BATCH_BYTES = 8 << 20
+KEPT_SHINGLES = 500_000
+#: A centre's text is sent to one more task for each so many members.
+MEMBERS_PER_TASK = 2000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -137,24 +143,24 @@ def sketches(documents: DataFrame, shingle: int, bands: int, rows: int = BAND_RO
     return map_rows(documents.select("doc_id", "text"), schema, make)
 
 
-def lone_shingles(documents: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
-    """How many shingles of each member no other member has: ``doc_id``, ``lone``."""
+class ShingleSets:
+    """The exact shingle sets of texts; the latest are kept, as many as fit the budget."""
 
-    def make():
-        hasher = ShingleHasher(shingle)
-
-        def explode(rows):
-            found = [hasher(text).view(np.int64) for text in rows["text"]]
-            ids = np.repeat(np.array(rows["doc_id"], dtype=np.int64), [len(x) for x in found])
-            return {"doc_id": ids, "shingle": np.concatenate(found) if found else []}
-
-        return explode
+    def __init__(self, size: int):
+        self.size, self.total = size, 0
+        self.known: dict[str, frozenset[bytes]] = {}
 
-    texts = documents.select("doc_id", "text").join(members, "doc_id", "left_semi")
-    counted = map_rows(texts, "doc_id long, shingle long", make).groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")
-    )
-    return counted.where("doc_id = other").groupBy("doc_id").agg(F.count(F.lit(1)).alias("lone"))
+    def __call__(self, text: str) -> frozenset[bytes]:
+        found = self.known.get(text)
+        if found is None:
+            words = word_list(text)
+            span = min(self.size, len(words))
+            found = frozenset(b" ".join(words[i : i + span]) for i in range(len(words) - span + 1))
+            if self.total + len(found) > KEPT_SHINGLES:
+                self.known, self.total = {}, 0
+            self.known[text] = found
+            self.total += len(found)
+        return found
 
 
 def verified(
@@ -186,11 +192,7 @@ def verified(
     percent = round(100 * similarity)
 
     def make_check():
-        @lru_cache(256)
-        def shingles(text: str) -> frozenset[bytes]:
-            words = word_list(text)
-            span = min(shingle, len(words))
-            return frozenset(b" ".join(words[i : i + span]) for i in range(len(words) - span + 1))
+        shingles = ShingleSets(shingle)
 
         def check(rows):
             alike = []
@@ -203,7 +205,7 @@ def verified(
 
         return check
 
-    return map_rows(full.select("a", "b", "text_a", "text_b"), "a long, b long", make_check)
+    return map_rows(full.select("a", "b", "text_a", "text_b"), "a long, b long", make_check, BATCH_BYTES)
 
 
 def components(links: DataFrame, store: TableStore, name: str) -> DataFrame:
@@ -251,11 +253,62 @@ def join_components(groups: DataFrame, links: DataFrame, store: TableStore, name
     return store.write(moved.unionByName(joined.join(labels, "doc_id", "left_anti")), f"{name}-all")
 
 
-def reachable(size: Column, lone: Column, other_size: Column, other_lone: Column, similarity: float) -> Column:
-    """Whether two documents can be alike, given how many of their shingles nobody else has."""
-    common = F.least(size - lone, other_size - other_lone)
+def differences(stars: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Compare members with their centres: ``centre``, ``doc_id``, both ``size``s, ``linked`` and ``differs``.
+
+    ``differs`` holds hashes of the shingles that only one of the two has.
+    """
+    spread = stars.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_TASK).cast("int").alias("spread"))
+    centres = spread.join(texts.toDF("centre", "centre_text"), "centre")
+    centres = centres.withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
+    members = stars.join(texts, "doc_id").join(spread, "centre").withColumn("deal", F.pmod(F.xxhash64("doc_id"), "spread").cast("int"))
+    both = members.drop("spread").join(centres.drop("spread"), ["centre", "deal"])
     percent = round(100 * similarity)
-    return 100 * common >= percent * (size + other_size - common)
+
+    def make():
+        shingles = ShingleSets(shingle)
+
+        def compare(rows):
+            out: dict[str, list] = {"centre": rows["centre"], "doc_id": rows["doc_id"]}
+            out |= {name: [] for name in ("centre_size", "size", "linked", "differs")}
+            for one, two in zip(rows["centre_text"], rows["text"], strict=True):
+                x, y = shingles(one), shingles(two)
+                apart = x ^ y
+                both = (len(x) + len(y) - len(apart)) // 2
+                out["centre_size"].append(len(x))
+                out["size"].append(len(y))
+                out["linked"].append(100 * both >= percent * (both + len(apart)))
+                out["differs"].append([xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in apart])
+            return out
+
+        return compare
+
+    schema = "centre long, doc_id long, centre_size long, size long, linked boolean, differs array<long>"
+    return map_rows(both.select("centre", "doc_id", "centre_text", "text"), schema, make, BATCH_BYTES)
+
+
+def sharing_differences(members: DataFrame, similarity: float, store: TableStore, name: str) -> DataFrame:
+    """Regroup members (``block``, and the columns of ``differences``) by rare differences: ``block``, ``doc_id``, ``size``.
+
+    Let b = (1 - s) / (1 + s). Two sets are s alike if they differ in at most b
+    times the sum of their sizes. If x and y are, and x is not s alike to the
+    centre but differs from it in e shingles too many, then x and y have at least
+    e / (1 + b) differences in common, and at least (1 - b) / 2 of those of y. With all
+    differences in one order, they share one that is early enough in both lists.
+    The order goes from rare to frequent ones, and what only one member has joins nobody.
+    """
+    b = (1 - similarity) / (1 + similarity)
+    n = F.size("differs")
+    common = F.when(F.col("linked"), (1 - b) / 2 * n).otherwise((n - b * (F.col("size") + F.col("centre_size"))) / (1 + b))
+    first = n - F.greatest(F.lit(1), F.ceil(common - 1e-6)) + 1
+    rows = members.select("block", "doc_id", "size", n.alias("n"), first.alias("first"), F.explode("differs").alias("difference"))
+    holders = rows.groupBy("block", "difference").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    rows = rows.join(store.write(holders, f"{name}-holders"), ["block", "difference"])
+    own = Window.partitionBy("block", "doc_id")
+    place = F.row_number().over(own.orderBy("holders", "difference")) + F.col("n") - F.count(F.lit(1)).over(own)
+    return rows.withColumn("place", place).where(F.col("place") <= F.col("first")).select(
+        F.xxhash64("block", "difference").alias("block"), "doc_id", "size"
+    )
 
 
 def near_duplicates(
@@ -293,11 +346,6 @@ def near_duplicates(
 
     crowd = shared.where(F.col("members") > CROWD).select("band", "doc_id", "size")
     if not crowd.isEmpty():
-        lone = lone_shingles(texts, crowd.select("doc_id").distinct(), shingle)
-        crowd = store.write(
-            crowd.join(lone, "doc_id", "left").select("band", "doc_id", "size", F.coalesce("lone", F.lit(0)).alias("lone")),
-            "crowd-0",
-        )
         groups = link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store)
 
     grouped = classes.join(groups, classes["first_id"] == groups["doc_id"], "left").select(
@@ -310,52 +358,47 @@ def near_duplicates(
 
 
 def link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store):
-    """Components after the members of crowded bands are linked, through growing numbers of pivots.
-
-    In each round every band compares its pivots with its other members outside
-    their component. Pivots are the members closest to what the band has in common,
-    but never of the band's largest component: once all others have been pivots,
-    no pair between components is left. Pivots then leave the band. It is finished
-    when its members are all in one component or none of them can be alike.
+    """Components after the members of crowded bands are linked.
+
+    A block is a band value, later a band value and differences in common. It is
+    finished when its members are in one component. When few are outside the
+    largest component, these are compared with all others. Else all are compared
+    with a centre, the one that shares most bands, which then leaves, and the
+    others meet again in smaller blocks. Documents that still meet after several
+    rounds are close to each other, so what counts as few doubles with each round.
     """
-    step, pivots = 0, 1
+    central = store.write(crowd.groupBy("doc_id").agg(F.count(F.lit(1)).alias("bands")), "central")
+    blocks, step = crowd.select(F.col("band").alias("block"), "doc_id", "size"), 0
+    alike_size = 100 * F.least("size_a", "size_b") >= round(100 * similarity) * F.greatest("size_a", "size_b")
     while True:
         step += 1
-        member = crowd.join(groups, "doc_id", "left").select(
-            "band", "doc_id", "size", "lone", F.coalesce("component", "doc_id").alias("component")
-        )
+        member = blocks.join(groups, "doc_id", "left").select("block", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
         member = store.write(member, f"labelled-{step}")
-        # A member stays open while the band has another component and someone small enough to be alike.
-        state = member.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least_size"))
-        state = state.groupBy("band").agg(
-            F.max(F.struct("n", "component"))["component"].alias("main"),
-            F.count(F.lit(1)).alias("components"),
-            F.min("least_size").alias("least_size"),
-        )
-        own = F.col("size") - F.col("lone")
-        possible = 100 * own >= round(100 * similarity) * (F.col("size") + F.greatest(F.col("least_size"), own) - own)
-        member = member.join(state.where("components > 1"), "band").where(possible)
-        member = store.write(
-            member.select("band", "doc_id", "size", "lone", "component", "main", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)).alias("part")),
-            f"crowd-{step}",
+        state = member.groupBy("block", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("block").agg(
+            F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components")
         )
+        state = state.where("components > 1").select("block", "main.component", (F.col("n") - F.col("main.n")).alias("others"))
+        member = store.write(member.join(state.withColumnRenamed("component", "main"), "block"), f"open-{step}")
         if member.isEmpty():
             return groups
-        chosen = member.where("component != main").groupBy("band", "part").agg(F.min(F.struct("lone", "doc_id", "size", "component")).alias("p"))
-        chosen = store.write(
-            chosen.select("band", F.col("p.doc_id").alias("a"), F.col("p.size").alias("size_a"), F.col("p.lone").alias("lone_a"), F.col("p.component").alias("component_a")),
-            f"pivots-{step}",
-        )
-        pairs = member.join(chosen, "band").where(
-            (F.col("component") != F.col("component_a"))
-            & reachable(F.col("size"), F.col("lone"), F.col("size_a"), F.col("lone_a"), similarity)
-        )
-        pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-        found = store.write(verified(pairs, firsts, texts, shingle, similarity, miss), f"links-{step}")
-        groups = join_components(groups, found, store, f"groups-{step}")
-        crowd = member.join(chosen.select("band", F.col("a").alias("doc_id")), ["band", "doc_id"], "left_anti")
-        crowd = crowd.select("band", "doc_id", "size", "lone")
-        pivots *= PIVOT_GROWTH
+        limit = CROWD << (step - 1)
+        few, many = member.where(F.col("others") <= limit), member.where(F.col("others") > limit)
+        a = few.where("component != main").select("block", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"))
+        b = few.select("block", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
+        pairs = a.join(b, "block").where((F.col("of_a") != F.col("of_b")) & alike_size)
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = store.write(pairs, f"pairs-{step}")
+        found = verified(pairs, firsts, texts, shingle, similarity, miss)
+
+        centre = many.join(central, "doc_id").groupBy("block").agg(F.max(F.struct("bands", "doc_id"))["doc_id"].alias("centre"))
+        many = many.join(centre, "block").where("doc_id != centre")
+        # Bands with the same centre are one block from now on.
+        many = many.select((F.col("centre") if step == 1 else F.col("block")).alias("block"), "centre", "doc_id").distinct()
+        many = store.write(many, f"stars-{step}")
+        apart = store.write(differences(many.select("centre", "doc_id").distinct(), texts, shingle, similarity), f"differences-{step}")
+        found = found.unionByName(apart.where("linked").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
+        groups = join_components(groups, store.write(found, f"links-{step}"), store, f"groups-{step}")
+        blocks = sharing_differences(many.join(apart, ["centre", "doc_id"]), similarity, store, f"crowd-{step}")
 
 
 def group_near_duplicates(spark, folder: str) -> DataFrame:
