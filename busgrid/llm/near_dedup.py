@@ -288,7 +288,9 @@ def differences(stars: DataFrame, texts: DataFrame, shingle: int, similarity: fl
 
 
 def sharing_differences(members: DataFrame, similarity: float, store: TableStore, name: str) -> DataFrame:
-    """Regroup members (``block``, and the columns of ``differences``) by rare differences: ``block``, ``doc_id``, ``size``.
+    """Regroup members (``block``, and the columns of ``differences``) by rare differences.
+
+    Returns ``block``, ``doc_id``, ``size`` and ``before``, the member's differences that come before the block's.
 
     Let b = (1 - s) / (1 + s). Two sets are s alike if they differ in at most b
     times the sum of their sizes. If x and y are, and x is not s alike to the
@@ -305,10 +307,11 @@ def sharing_differences(members: DataFrame, similarity: float, store: TableStore
     holders = rows.groupBy("block", "difference").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     rows = rows.join(store.write(holders, f"{name}-holders"), ["block", "difference"])
     own = Window.partitionBy("block", "doc_id")
-    place = F.row_number().over(own.orderBy("holders", "difference")) + F.col("n") - F.count(F.lit(1)).over(own)
-    return rows.withColumn("place", place).where(F.col("place") <= F.col("first")).select(
-        F.xxhash64("block", "difference").alias("block"), "doc_id", "size"
-    )
+    ordered = own.orderBy("holders", "difference")
+    place = F.row_number().over(ordered) + F.col("n") - F.count(F.lit(1)).over(own)
+    before = F.collect_list("difference").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("place", place).withColumn("before", before).where(F.col("place") <= F.col("first"))
+    return rows.select(F.xxhash64("block", "difference").alias("block"), "doc_id", "size", "before")
 
 
 def near_duplicates(
@@ -368,24 +371,33 @@ def link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store):
     rounds are close to each other, so what counts as few doubles with each round.
     """
     central = store.write(crowd.groupBy("doc_id").agg(F.count(F.lit(1)).alias("bands")), "central")
-    blocks, step = crowd.select(F.col("band").alias("block"), "doc_id", "size"), 0
+    blocks, step = crowd.select(F.col("band").alias("block"), "doc_id", "size", F.array().cast("array<long>").alias("before")), 0
     alike_size = 100 * F.least("size_a", "size_b") >= round(100 * similarity) * F.greatest("size_a", "size_b")
     while True:
         step += 1
-        member = blocks.join(groups, "doc_id", "left").select("block", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+        member = blocks.join(groups, "doc_id", "left").select(
+            "block", "doc_id", "size", "before", F.coalesce("component", "doc_id").alias("component")
+        )
         member = store.write(member, f"labelled-{step}")
-        state = member.groupBy("block", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("block").agg(
-            F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components")
+        sum_of_ids = F.sum(F.xxhash64("doc_id").cast("decimal(20)"))
+        state = member.groupBy("block", "component").agg(F.count(F.lit(1)).alias("n"), sum_of_ids.alias("ids")).groupBy("block").agg(
+            F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components"), F.sum("ids").alias("ids")
         )
-        state = state.where("components > 1").select("block", "main.component", (F.col("n") - F.col("main.n")).alias("others"))
+        limit = CROWD << (step - 1)
+        others = (F.col("n") - F.col("main.n")).alias("others")
+        state = state.where("components > 1").select("block", "main.component", "n", "ids", others)
+        # Of larger blocks with the same members one is enough.
+        same = [F.when(F.col("others") > limit, F.col(c)) for c in ("n", "ids")] + [F.when(F.col("others") <= limit, F.col("block"))]
+        state = state.groupBy(*same).agg(F.min(F.struct("block", "component", "others")).alias("s")).select("s.*")
         member = store.write(member.join(state.withColumnRenamed("component", "main"), "block"), f"open-{step}")
         if member.isEmpty():
             return groups
-        limit = CROWD << (step - 1)
         few, many = member.where(F.col("others") <= limit), member.where(F.col("others") > limit)
-        a = few.where("component != main").select("block", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"))
-        b = few.select("block", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
-        pairs = a.join(b, "block").where((F.col("of_a") != F.col("of_b")) & alike_size)
+        a = few.where("component != main").select("block", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("before").alias("before_a"))
+        b = few.select("block", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), F.col("before").alias("before_b"))
+        # Two documents meet in a block for each difference they share; the first one counts.
+        new = (F.col("of_a") != F.col("of_b")) & ~F.arrays_overlap("before_a", "before_b")
+        pairs = a.join(b, "block").where(new & alike_size)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = store.write(pairs, f"pairs-{step}")
         found = verified(pairs, firsts, texts, shingle, similarity, miss)
