@@ -3,36 +3,3 @@
 Each helper returns a built-in Spark ``Column`` so the work stays inside the
 JVM and whole-stage code generation; none of them call Python per row.
 """
-
-from busgrid.functions.codes import is_valid_service_code, licence_of
-from busgrid.functions.days import (
-    WEEKDAYS,
-    child_tags,
-    journey_day_label,
-    runs_on,
-    weekday_label,
-)
-from busgrid.functions.text import (
-    clean_list,
-    file_name_of,
-    iso_date,
-    nullif_blank,
-    run_seconds,
-)
-from busgrid.functions.geo import great_circle_m
-
-__all__ = [
-    "WEEKDAYS",
-    "child_tags",
-    "clean_list",
-    "file_name_of",
-    "great_circle_m",
-    "is_valid_service_code",
-    "iso_date",
-    "journey_day_label",
-    "licence_of",
-    "nullif_blank",
-    "run_seconds",
-    "runs_on",
-    "weekday_label",
-]

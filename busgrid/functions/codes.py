@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A registered service code: 'UZ', seven characters, ':' and at least one more
 # character; or two letters, seven digits, ':' and one or more digits. Letters
 # and digits are meant in the Unicode sense, in either case.
-SERVICE_CODE_PATTERN = r"(?s)^(?:UZ.{7}:.+|\p{L}{2}\p{N}{7}:\p{N}+)$"
+SERVICE_CODE_PATTERN = r"(?s)\A(?:UZ.{7}:.+|\p{L}{2}\p{N}{7}:\p{N}+)\z"
 
 
 def is_valid_service_code(code: Column) -> Column:

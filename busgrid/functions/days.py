@@ -78,13 +78,27 @@ def journey_day_label(profile: Column, service_profile: Column) -> Column:
     )
 
 
+def day_masks() -> dict[str, int]:
+    """The days each weekday tag stands for, as bits, Monday lowest.
+
+    Besides the seven days these are spans such as 'MondayToFriday', 'Weekend',
+    and 'NotMonday' and its like, which stand for the other six days.
+    """
+    every = (1 << 7) - 1
+    masks = {"Weekend": 0b1100000}
+    for i, day in enumerate(WEEKDAYS):
+        masks |= {day: 1 << i, f"Not{day}": every & ~(1 << i)}
+        masks |= {f"{day}To{WEEKDAYS[j]}": (2 << j) - (1 << i) for j in range(i + 1, 7)}
+    return masks
+
+
+def weekday_mask(tags: Column) -> Column:
+    """The weekdays that ``tags`` name together, as bits, Monday lowest; unknown tags add none."""
+    masks = F.create_map(*[F.lit(x) for pair in day_masks().items() for x in pair])
+    return F.aggregate(tags, F.lit(0), lambda days, tag: days.bitwiseOR(F.coalesce(F.try_element_at(masks, tag), F.lit(0))))
+
+
 def runs_on(label: Column, day: str) -> Column:
-    """Whether a weekday label ('Monday-Friday', 'Monday,Wednesday,', 'Sunday') covers ``day``."""
-    week = _week()
-    d = F.array_position(week, F.lit(day))
-    ends = F.split(label, "-")
-    first = F.array_position(week, F.try_element_at(ends, F.lit(1)))
-    last = F.array_position(week, F.try_element_at(ends, F.lit(2)))
-    in_range = label.rlike(r"^[A-Za-z]+-[A-Za-z]+$") & (first > 0) & (last > 0) & (d >= first) & (d <= last)
-    in_list = F.array_contains(F.split(label, ","), F.lit(day))
-    return F.coalesce(in_range | in_list, F.lit(False))
+    """Whether a day label ('Monday-Friday', 'Monday,Wednesday,', 'MondayToSaturday') covers ``day``."""
+    tags = F.split(F.replace(label, F.lit("-"), F.lit("To")), ", *")
+    return F.coalesce(weekday_mask(tags).bitwiseAND(day_masks()[day]) != 0, F.lit(False))

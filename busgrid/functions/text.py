@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Space, tab and line breaks, which may surround a value in a document.
+WHITE_SPACE = " \t\n\v\f\r"
+
 _DURATION = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d*)?S)?)?$"
 
 
 def nullif_blank(c: Column) -> Column:
-    """Null for an empty or all-blank string, else the trimmed text."""
-    t = F.trim(c)
+    """Null for an empty or all-blank string, else the text without surrounding white space."""
+    t = F.trim(c, F.lit(WHITE_SPACE))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
@@ -30,7 +33,7 @@ def element_texts(inner_xml: Column, name: str) -> Column:
 
 def run_seconds(duration: Column) -> Column:
     """An ISO-8601 duration such as 'PT10M30S' in whole seconds; null if unreadable."""
-    d = F.trim(duration)
+    d = F.trim(duration, F.lit(WHITE_SPACE))
     ok = d.rlike(_DURATION)
 
     def part(i: int) -> Column:
@@ -42,7 +45,7 @@ def run_seconds(duration: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A 'yyyy-mm-dd' date; null for anything else, including impossible dates."""
-    t = F.trim(text)
+    t = F.trim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), t.try_cast("date"))
 
 

@@ -20,6 +20,7 @@ from busgrid.operators import reports as rp
 from busgrid.operators import service_lines as sl
 from busgrid.operators import stop_level as st
 from busgrid.operators import timetables as tt
+from busgrid.operators.calendar import journey_days
 from busgrid.plans.corpus import corpus
 from busgrid.sinks import csv as sink
 from busgrid.sources import catalogue as cat
@@ -29,6 +30,7 @@ from busgrid.sources import register as reg
 
 AS_OF = "2024-07-01"
 SCHEMA_VERSION = "2.4"
+HORIZON = "2024-12-31"
 
 # --- catalogue -----------------------------------------------------------------------
 
@@ -345,6 +347,15 @@ def timetable_grid_wide(spark: SparkSession, folder: str) -> DataFrame:
     return tt.wide_grid(grid, pick[0]["doc_id"], "outbound")
 
 
+# --- running dates -----------------------------------------------------------------------
+
+
+def journey_day_calendar(spark: SparkSession, folder: str, horizon: str = HORIZON) -> DataFrame:
+    """Every date on which each journey of the timed files runs; services without an end run up to ``horizon``."""
+    c = corpus(spark, folder, files="timed_files")
+    return journey_days(c.resolved, c.table("bank_holidays"), horizon)
+
+
 # --- sinks ------------------------------------------------------------------------------
 
 
@@ -357,7 +368,10 @@ def export_timetable_csvs(spark: SparkSession, folder: str, text: str | None = N
     grid = build_timetables(spark, folder)
     lines = c.service_line_areas
     if text is not None:
-        lines = lines.join(tt.filter_timetables(lines, text).select("doc_id", "service_code", "line_name"), ["doc_id", "service_code", "line_name"], "left_semi")
+        keys = ("doc_id", "service_code", "line_name")
+        found = tt.filter_timetables(lines, text).select(*[F.col(key).alias(f"found_{key}") for key in keys])
+        same = [F.col(key).eqNullSafe(F.col(f"found_{key}")) for key in keys]
+        lines = lines.join(found, same, "left_semi")
     service_lines = lines.select("doc_id", "service_code", "line_name", "operating_days", "revision_number", "file_name").distinct()
     files = sink.timetable_files(grid, service_lines, st.vehicle_journeys(c.resolved))
     return sink.write_timetables(files, _export_folder(spark, folder, "timetables")).select(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busgrid.functions.days import journey_day_label
-from busgrid.functions.text import nullif_blank, run_seconds
+from busgrid.functions.text import iso_date, nullif_blank, run_seconds
 
 _DEPARTURE = r"^(\d{2}):(\d{2}):(\d{2})$"
 
@@ -91,6 +91,8 @@ def _patterns(t: Column, stops: Column) -> Column:
             p["RouteRef"].alias("route_ref"),
             s["ServiceCode"].alias("service_code"),
             s["OperatingProfile"].alias("service_profile"),
+            iso_date(s["OperatingPeriod"]["StartDate"]).alias("service_start"),
+            iso_date(s["OperatingPeriod"]["EndDate"]).alias("service_end"),
             defined.alias("defined"),
             links.alias("links"),
         )
@@ -163,6 +165,7 @@ def _journeys(vehicle_journeys: Column, patterns: Column) -> Column:
             _departure_seconds(v["DepartureTime"]).alias("departure_seconds"),
             F.coalesce(idx, F.lit(0)).alias("pattern_idx"),
             v["OperatingProfile"].alias("profile"),
+            F.coalesce(F.trim(v["DepartureDayShift"]).try_cast("int"), F.lit(0)).alias("day_shift"),
             F.coalesce(v["VehicleJourneyTimingLink"], F.array()).alias("overrides"),
         )
 

@@ -43,6 +43,9 @@ ERROR_COLUMNS = ["path", "member", "stage", "item", "reason"]
 # documents are several times larger in memory than their text.
 BYTES_PER_PARTITION = 16 * 1024 * 1024
 
+# Spark refuses tables of more than 100,000 buckets.
+MAX_BUCKETS = 50_000
+
 
 class Corpus:
     """All derived tables of one folder of inputs (``<folder>/<table>.parquet``)."""
@@ -54,18 +57,21 @@ class Corpus:
         store: TableStore | None = None,
         tables: dict[str, DataFrame] | None = None,
         selection: dict | None = None,
+        files: str = "txc_files",
     ):
         """Inputs come from ``<folder>/<table>.parquet``, or from ``tables`` by name.
 
         ``selection`` holds arguments of :func:`busgrid.operators.catalogue.filter_catalogue`.
         Only files of the datasets it picks are then opened. Without it all files
-        are read, and extracts cover published, compliant datasets.
+        are read, and extracts cover published, compliant datasets. ``files`` names
+        the table of landed timetable files.
         """
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self.store = store or TableStore(spark)
         self.tables = dict(tables or {})
         self.selection = selection
+        self.files = files
 
     # --- inputs -------------------------------------------------------------------
 
@@ -78,7 +84,7 @@ class Corpus:
 
     @property
     def landed_files(self) -> DataFrame:
-        files = self.table("txc_files")
+        files = self.table(self.files)
         if not self.selection:
             return files
         ids = self.selected_catalogue.select(F.col("id").alias("dataset_id"))
@@ -111,7 +117,18 @@ class Corpus:
         """
         total = self.landed_files.agg(F.sum("length")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism
-        return max(2 * cores, math.ceil(total / BYTES_PER_PARTITION))
+        tasks = max(2 * cores, math.ceil(total / BYTES_PER_PARTITION))
+        files = math.ceil(tasks / MAX_BUCKETS)
+        return files * math.ceil(tasks / files)
+
+    @property
+    def buckets(self) -> int:
+        """Buckets of the document table, a divisor of the task count.
+
+        Tasks and buckets follow the same hash of the document, so each task then
+        writes one file of one bucket, however many tasks a bucket has.
+        """
+        return self.partitions // math.ceil(self.partitions / MAX_BUCKETS)
 
     @cached_property
     def parsed_with_errors(self) -> DataFrame:
@@ -122,7 +139,7 @@ class Corpus:
         by id later moves the ids and not the documents.
         """
         xml_files = landing.landed_xml(self.landed_files, self.partitions)
-        return self.store.write_buckets(docs.parse_xml(xml_files), "documents", "doc_id", self.partitions)
+        return self.store.write_buckets(docs.parse_xml(xml_files), "documents", "doc_id", self.buckets)
 
     @property
     def parsed(self) -> DataFrame:
@@ -249,9 +266,9 @@ def folder_state(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted(state))
 
 
-def corpus(spark: SparkSession, folder: str, **selection) -> Corpus:
-    """The session's corpus for ``folder``; stage tables are built once and anew when files have landed."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), repr(sorted(selection.items())), folder_state(spark, folder))
+def corpus(spark: SparkSession, folder: str, files: str = "txc_files", **selection) -> Corpus:
+    """The session's corpus for ``folder`` and a table of landed files; stage tables are built once and anew when files have landed."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), files, repr(sorted(selection.items())), folder_state(spark, folder))
     if key not in _CORPORA:
-        _CORPORA[key] = Corpus(spark, folder, selection=selection)
+        _CORPORA[key] = Corpus(spark, folder, selection=selection, files=files)
     return _CORPORA[key]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busgrid.plans.ordered import previous_row
-from busgrid.schemas import CATALOGUE_PAGE
+from busgrid.schemas import CATALOGUE_ENTRY
 
 CATALOGUE_COLUMNS = [
     "id",
@@ -38,33 +38,42 @@ def quality_score(text: Column) -> Column:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
+    """Each page with its ``results`` as entries, and whether its body is one JSON value.
+
+    A page is judged by its syntax and by the kind of ``results`` only. Entries are
+    read field by field, so a value of the wrong type becomes null and costs
+    neither its entry nor the page.
+    """
+    # As the only element of an array, a body can have nothing after its end.
+    body = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    single = body.isNotNull() & F.try_variant_get(body, "$[0]", "variant").isNotNull() & F.try_variant_get(body, "$[1]", "variant").isNull()
+
+    def entry(e: Column) -> Column:
+        return F.struct(*[F.try_variant_get(e, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in CATALOGUE_ENTRY.fields])
+
     return pages.select(
         "page_url",
         "fetched_at",
         "http_status",
-        F.from_json("body", CATALOGUE_PAGE, {"mode": "PERMISSIVE"}).alias("doc"),
+        single.alias("is_json"),
+        F.transform(F.try_variant_get(body, "$[0].results", "array<variant>"), entry).alias("results"),
     )
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages that cannot be used, with the reason: failed fetch or unreadable body."""
-    p = _parsed(pages)
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull(), F.lit("body is not valid JSON"))
-        .when(F.col("doc.results").isNull(), F.lit("no results array"))
+        .when(~F.col("is_json"), F.lit("body is not valid JSON"))
+        .when(F.col("results").isNull(), F.lit("no results array"))
     )
-    return p.select("page_url", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return _parsed(pages).select("page_url", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def catalogue_entries(pages: DataFrame) -> DataFrame:
     """One row per entry of every usable page, with its page's fetch time and position."""
-    p = _parsed(pages).where(
-        (F.col("http_status") == 200) & F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & F.col("doc.results").isNotNull()
-    )
-    return p.select("page_url", "fetched_at", F.posexplode("doc.results").alias("entry_pos", "e")).where(
-        F.col("e.id").isNotNull()
-    )
+    usable = _parsed(pages).where((F.col("http_status") == 200) & F.col("is_json") & F.col("results").isNotNull())
+    return usable.select("page_url", "fetched_at", F.posexplode("results").alias("entry_pos", "e")).where(F.col("e.id").isNotNull())
 
 
 def ingest_catalogue(pages: DataFrame) -> DataFrame:
