@@ -11,6 +11,8 @@ what it returns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -374,7 +376,7 @@ def export_timetable_csvs(spark: SparkSession, folder: str, text: str | None = N
         lines = lines.join(found, same, "left_semi")
     service_lines = lines.select("doc_id", "service_code", "line_name", "operating_days", "revision_number", "file_name").distinct()
     files = sink.timetable_files(grid, service_lines, st.vehicle_journeys(c.resolved))
-    return sink.write_timetables(files, _export_folder(spark, folder, "timetables")).select(
+    return sink.write_timetables(files, _export_folder(spark, folder, f"timetables-{uuid.uuid4().hex[:12]}")).select(
         "direction", "service_code", "csv_name", "grid_rows", "journey_columns"
     )
 

@@ -1,8 +1,8 @@
 """CSV sinks: dated snapshots and per-timetable files.
 
-Every sink takes an explicit output folder and writes with Spark's CSV or text
-writer, so each executor writes its own part files; nothing is gathered on the
-driver. Text is written without trimming, and nested values as JSON text.
+Every sink takes an explicit output folder. Snapshots are written with Spark's CSV
+writer, timetables under names of their own; each executor writes its own files and
+nothing is gathered on the driver. Text is written without trimming, and nested values as JSON text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busgrid.sinks.named_files import write_named_files
+
 # Options that keep leading/trailing spaces and tell empty strings from nulls:
 # a null is written as \N and an empty string as "".
 CSV_OPTIONS = {
@@ -193,17 +195,16 @@ def timetable_files(grid: DataFrame, service_lines: DataFrame, journeys: DataFra
 
 
 def write_timetables(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each timetable as ``<folder>/direction=…/service=…/csv_name=…/part-*``.
+    """Write each timetable as ``<folder>/<direction>/<service>/<csv_name>.csv``; the folder must be new.
 
-    Lines are shuffled so each file's lines meet in one task, and sorted there,
-    so every file is one part with its header first. Returns one row per file.
+    Lines are shuffled so each file's lines meet in one task, and sorted there, so
+    its header comes first. A '/' inside a name is written as '%2F'. All files
+    appear together when the last one is complete. Returns one row per file.
     """
-    ordered = lines.repartition("direction", "service", "csv_name").sortWithinPartitions(
-        "direction", "service", "csv_name", "row_order"
-    )
-    ordered.select("direction", "service", "csv_name", "value").write.mode("overwrite").partitionBy(
-        "direction", "service", "csv_name"
-    ).text(folder)
+    parts = [F.replace(part, F.lit("/"), F.lit("%2F")) for part in ("direction", "service", "csv_name")]
+    path = F.concat(F.concat_ws("/", *parts), F.lit(".csv"))
+    rows = lines.select(path.alias("path"), "row_order", F.concat("value", F.lit("\n")).alias("content"))
+    write_named_files(rows.repartition("path").sortWithinPartitions("path", "row_order"), folder)
     return lines.groupBy("direction", "service_code", "csv_name").agg(
         (F.count(F.lit(1)) - 1).cast("int").alias("grid_rows"),
         F.max("n_journeys").cast("int").alias("journey_columns"),

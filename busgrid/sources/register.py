@@ -19,11 +19,14 @@ def read_register_csvs(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     Each file is read on its own and the results are unioned by name, so files
     whose headers come in different orders never swap values. Headers are
-    lower-cased with spaces turned into '_'. Every value stays a string.
+    lower-cased with spaces turned into '_'. Every value stays the string it is, with
+    white space and line breaks; an empty field is null, a quoted empty one an empty text.
+    Without files the register is empty.
     """
-    frames = []
+    options = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"', "nullValue": "\0", "emptyValue": ""}
+    frames = [spark.createDataFrame([], ", ".join(f"{c} string" for c in REGISTER_COLUMNS))] if not paths else []
     for path in paths:
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = spark.read.options(**options).csv(path)
         frames.append(df.toDF(*[_snake(c) for c in df.columns]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 

@@ -9,9 +9,13 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from busgrid.operators import stop_level as st
 from busgrid.operators import timetables as tt
 from busgrid.sinks import csv as sink
+from busgrid.sinks.named_files import write_named_files
 from busgrid.sources.catalogue import CATALOGUE_COLUMNS, ingest_catalogue
 from busgrid.sources.register import ingest_register
 from tests.conftest import catalogue_pages, dataset
@@ -42,7 +46,6 @@ def test_catalogue_csv_cuts_localities(spark):
     cat = ingest_catalogue(catalogue_pages(spark, [dataset(1, localities=many), dataset(2)]))
     folder = tempfile.mkdtemp(prefix="sink-")
     path = sink.write_catalogue(cat.select(*CATALOGUE_COLUMNS, "localities"), folder, "2024-07-01")
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*CATALOGUE_COLUMNS, "localities"]])
@@ -70,11 +73,26 @@ def test_timetable_files(spark):
         ("inbound", "PB0000001;7-7_Monday-Friday_RN-3-acme;7"): (7, 1),
         ("inbound", "PB0000001;7-7A_Monday-Friday_RN-3-acme;7"): (7, 1),
     }
-    parts = glob.glob(f"{folder}/direction=outbound/service=PB0000001;7/csv_name=PB0000001;7-7_Monday-Friday_RN-3-acme;7/part-*")
-    assert len(parts) == 1
-    text = open(parts[0], encoding="utf-8").read().splitlines()
+    written = sorted(os.path.relpath(f, folder) for f in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(f))
+    assert written == sorted(f"{direction}/PB0000001;7/{name}.csv" for direction, name in summary)
+    assert os.listdir(os.path.dirname(folder)) == ["timetables"]
+    text = open(f"{folder}/outbound/PB0000001;7/PB0000001;7-7_Monday-Friday_RN-3-acme;7.csv", encoding="utf-8").read().splitlines()
     assert text[0] == "Sequence Number,Stop Point Ref,Latitude,Longitude,Common Name,VJ1,VJ2"
     assert text[1] == "Line,->,->,->,->,7,7A"
     assert text[5] == 'Operating Days ,->,->,->,->,Monday-Friday,"Monday,Wednesday,Friday,"'
     assert text[7] == "2,0100BBB,-,-,Market,08:05,00:03"
     assert text[9] == "4,0170DDD,51.53,-2.5,Hilltop,08:19,-"
+
+
+def test_named_files_appear_together_or_not_at_all(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
+    rows = spark.createDataFrame([("a/x.txt", "one\n"), ("a/x.txt", "two\n"), ("b.txt", "é")], "path string, content string").coalesce(1)
+    broken = rows.withColumn("content", F.when(F.col("path") == "b.txt", F.raise_error(F.lit("lost input"))).otherwise(F.col("content")))
+    with pytest.raises(Exception, match="lost input"):
+        write_named_files(broken, folder)
+    assert os.listdir(os.path.dirname(folder)) == []
+    write_named_files(rows, folder)
+    assert open(f"{folder}/a/x.txt", encoding="utf-8").read() == "one\ntwo\n"
+    assert open(f"{folder}/b.txt", encoding="utf-8").read() == "é"
+    with pytest.raises(Exception, match="exists"):
+        write_named_files(rows, folder)
