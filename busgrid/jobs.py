@@ -22,9 +22,10 @@ from busgrid.operators import reports as rp
 from busgrid.operators import service_lines as sl
 from busgrid.operators import stop_level as st
 from busgrid.operators import timetables as tt
-from busgrid.operators.calendar import journey_days
+from busgrid.operators.calendar import daily_levels, double_published, journey_days, scheduled_runs
 from busgrid.plans.corpus import corpus
 from busgrid.sinks import csv as sink
+from busgrid.sinks import gtfs
 from busgrid.sources import catalogue as cat
 from busgrid.sources import documents as docs
 from busgrid.sources import landing
@@ -358,6 +359,26 @@ def journey_day_calendar(spark: SparkSession, folder: str, horizon: str = HORIZO
     return journey_days(c.resolved, c.table("bank_holidays"), horizon)
 
 
+def _scheduled_runs(spark: SparkSession, folder: str, horizon: str) -> DataFrame:
+    c = corpus(spark, folder, files="timed_files")
+    return c.store.write(scheduled_runs(c.resolved, c.table("bank_holidays"), horizon), f"scheduled-runs-{horizon}")
+
+
+def stop_dwell_and_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long journeys of the timed files wait at each stop on their way."""
+    return st.waits_by_stop(corpus(spark, folder, files="timed_files").resolved)
+
+
+def daily_service_levels(spark: SparkSession, folder: str, horizon: str = HORIZON) -> DataFrame:
+    """Runs, visits and visited stops of each admin area on every date, also on those without service."""
+    return daily_levels(_scheduled_runs(spark, folder, horizon))
+
+
+def double_published_runs(spark: SparkSession, folder: str, horizon: str = HORIZON) -> DataFrame:
+    """Pairs of datasets that both publish the same bus runs, which totals would count twice."""
+    return double_published(_scheduled_runs(spark, folder, horizon))
+
+
 # --- sinks ------------------------------------------------------------------------------
 
 
@@ -381,6 +402,15 @@ def export_timetable_csvs(spark: SparkSession, folder: str, text: str | None = N
     )
 
 
+def export_gtfs_feed(spark: SparkSession, folder: str, horizon: str = HORIZON, timezone: str = "Europe/London") -> DataFrame:
+    """Write the timed files as a GTFS feed, check its references, and return its stop times as written."""
+    c = corpus(spark, folder, files="timed_files")
+    journeys = c.store.write(gtfs.feed_journeys(c.resolved, c.table("bank_holidays"), horizon), f"gtfs-journeys-{horizon}")
+    feed = gtfs.feed_tables(journeys, c.catalogue, c.gazetteer, timezone)
+    written = gtfs.write_feed(spark, feed, _export_folder(spark, folder, f"gtfs-{uuid.uuid4().hex[:12]}"))
+    return written["stop_times"].select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time")
+
+
 def write_catalogue_csv(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     c = corpus(spark, folder)
     path = sink.write_catalogue(c.catalogue.select(*cat.CATALOGUE_COLUMNS, "localities"), _export_folder(spark, folder, "catalogue"), as_of)

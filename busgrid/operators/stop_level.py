@@ -63,6 +63,8 @@ def _link(link: Column) -> Column:
         F.trim(link["From"]["_SequenceNumber"]).try_cast("int").alias("from_sequence"),
         F.trim(link["To"]["_SequenceNumber"]).try_cast("int").alias("to_sequence"),
         F.coalesce(run_seconds(link["RunTime"]), F.lit(0).cast("bigint")).alias("run_seconds"),
+        run_seconds(link["From"]["WaitTime"]).alias("from_wait"),
+        run_seconds(link["To"]["WaitTime"]).alias("to_wait"),
     )
 
 
@@ -229,7 +231,8 @@ def _journeys_with_patterns(resolved: DataFrame) -> DataFrame:
             F.when(j["pattern_idx"] > 0, F.element_at(F.col("patterns"), j["pattern_idx"])).alias("p"),
         ),
     )
-    return resolved.select("doc_id", "path", "member", F.inline(paired))
+    keys = [k for k in ("doc_id", "dataset_id", "path", "member") if k in resolved.columns]
+    return resolved.select(*keys, F.inline(paired))
 
 
 def unresolved_journeys(resolved: DataFrame) -> DataFrame:
@@ -329,7 +332,48 @@ def journey_run_times(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _timed(resolved: DataFrame) -> DataFrame:
+def visit_waits(j: Column, p: Column) -> Column:
+    """Seconds that a journey waits at each of its visits.
+
+    At a stop between two links this is the wait at the end of the one and at the
+    start of the other. A wait that the journey gives for the same end of a link
+    replaces the pattern's, also by zero. Nothing waits at the first and last stop.
+    """
+
+    def wait(link: Column, end: str) -> Column:
+        own = F.transform(
+            F.filter(j["overrides"], lambda o: F.trim(o["JourneyPatternTimingLinkRef"]) == link["link_id"]),
+            lambda o: run_seconds(o[end]["WaitTime"]),
+        )
+        given = F.try_element_at(F.filter(own, lambda seconds: seconds.isNotNull()), F.lit(-1))
+        return F.coalesce(given, link[f"{end.lower()}_wait"], F.lit(0).cast("bigint"))
+
+    links, none = p["links"], F.array(F.lit(0).cast("bigint"))
+    leaving = F.slice(links, F.lit(2), F.greatest(F.size(links) - 1, F.lit(0)))
+    arriving = F.slice(links, F.lit(1), F.greatest(F.size(links) - 1, F.lit(0)))
+    both = F.zip_with(arriving, leaving, lambda a, b: wait(a, "To") + wait(b, "From"))
+    return F.concat(none, both, none)
+
+
+def waits_by_stop(resolved: DataFrame) -> DataFrame:
+    """How long journeys wait at each stop between arriving and leaving, first and last visits left out.
+
+    Returns ``stop_ref``, ``calls``, ``waiting_calls`` (with a wait), ``max_wait_seconds`` and ``mean_wait_seconds``.
+    """
+    jp = resolvable_journeys(resolved).where(F.size("p.links") > 1)
+    refs = F.transform(F.col("p.visits"), lambda v: v["stop_ref"])
+    jp = computed_once(jp.select(refs.alias("refs"), visit_waits(F.col("j"), F.col("p")).alias("waits")))
+    calls = jp.select(F.size("refs").alias("n"), F.posexplode(F.arrays_zip("refs", "waits")).alias("at", "call"))
+    calls = calls.where("at > 0 and at < n - 1").select(F.col("call.refs").alias("stop_ref"), F.col("call.waits").alias("wait"))
+    return calls.where("stop_ref is not null").groupBy("stop_ref").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("wait") > 0).alias("waiting_calls"),
+        F.max("wait").alias("max_wait_seconds"),
+        F.avg("wait").alias("mean_wait_seconds"),
+    )
+
+
+def timed_journeys(resolved: DataFrame) -> DataFrame:
     """Resolvable journeys with links, with per-link run times and n+1 offsets.
 
     Run times and offsets are materialised as columns in successive projections
@@ -338,9 +382,10 @@ def _timed(resolved: DataFrame) -> DataFrame:
     """
     jp = resolvable_journeys(resolved).where(F.size("p.links") > 0)
     j, p = F.col("j"), F.col("p")
-    with_runs = computed_once(jp.select("doc_id", "j", "p", _run_times(j, p).alias("runs")))
+    keys = [k for k in ("doc_id", "dataset_id") if k in resolved.columns]
+    with_runs = computed_once(jp.select(*keys, "j", "p", _run_times(j, p).alias("runs")))
     return computed_once(
-        with_runs.select("doc_id", "j", "p", "runs", _offsets(j["departure_seconds"], F.col("runs")).alias("offsets"))
+        with_runs.select(*keys, "j", "p", "runs", _offsets(j["departure_seconds"], F.col("runs")).alias("offsets"))
     )
 
 
@@ -391,7 +436,7 @@ def stop_times(resolved: DataFrame) -> DataFrame:
     n links give n+1 visits; ``offset_seconds`` is unwrapped, ``clock_time``
     wraps at midnight. Every direction is kept.
     """
-    jp = _timed(resolved)
+    jp = timed_journeys(resolved)
     j, p = F.col("j"), F.col("p")
     label = journey_day_label(F.coalesce(j["profile"], p["service_profile"]), p["service_profile"])
     visits = F.arrays_zip(p["visits"].alias("v"), F.col("offsets").alias("offset_seconds"))
@@ -453,7 +498,7 @@ def journey_hops(resolved: DataFrame) -> DataFrame:
     Built from the same in-row offsets as :func:`stop_times`, so no window or
     self-join over the stop-times table is needed.
     """
-    jp = _timed(resolved)
+    jp = timed_journeys(resolved)
     j, p = F.col("j"), F.col("p")
     offsets = F.col("offsets")
     hops = F.transform(
@@ -474,7 +519,7 @@ def line_hops(resolved: DataFrame) -> DataFrame:
     Equal hops of a document's journeys are summed, so what follows works on the
     few distinct ones. ``starts`` counts the journeys that begin with the hop.
     """
-    jp = _timed(resolved)
+    jp = timed_journeys(resolved)
     j, p = F.col("j"), F.col("p")
 
     def stop(k: Column) -> Column:

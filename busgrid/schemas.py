@@ -61,6 +61,7 @@ OPERATING_PROFILE = _struct(
 STOP_REF = _struct(
     ("_SequenceNumber", S),
     ("StopPointRef", S),
+    ("WaitTime", S),
     ("Activity", S),
     ("TimingStatus", S),
 )
@@ -116,6 +117,8 @@ VEHICLE_JOURNEY = _struct(
             _struct(
                 ("_id", S),
                 ("JourneyPatternTimingLinkRef", S),
+                ("From", _struct(("WaitTime", S))),
+                ("To", _struct(("WaitTime", S))),
                 ("RunTime", S),
             )
         ),
