@@ -290,7 +290,8 @@ def differences(stars: DataFrame, texts: DataFrame, shingle: int, similarity: fl
 def sharing_differences(members: DataFrame, similarity: float, store: TableStore, name: str) -> DataFrame:
     """Regroup members (``block``, and the columns of ``differences``) by rare differences.
 
-    Returns ``block``, ``doc_id``, ``size`` and ``before``, the member's differences that come before the block's.
+    Returns ``block``, ``doc_id``, ``size``, ``before`` (the member's differences that come before the block's) and
+    ``after`` (how many it has, ``n``, and how many come later, ``left``).
 
     Let b = (1 - s) / (1 + s). Two sets are s alike if they differ in at most b
     times the sum of their sizes. If x and y are, and x is not s alike to the
@@ -311,7 +312,8 @@ def sharing_differences(members: DataFrame, similarity: float, store: TableStore
     place = F.row_number().over(ordered) + F.col("n") - F.count(F.lit(1)).over(own)
     before = F.collect_list("difference").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("place", place).withColumn("before", before).where(F.col("place") <= F.col("first"))
-    return rows.select(F.xxhash64("block", "difference").alias("block"), "doc_id", "size", "before")
+    after = F.struct("n", (F.col("n") - F.col("place")).alias("left"))
+    return rows.select(F.xxhash64("block", "difference").alias("block"), "doc_id", "size", "before", after.alias("after"))
 
 
 def near_duplicates(
@@ -367,23 +369,24 @@ def link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store):
     finished when its members are in one component. When few are outside the
     largest component, these are compared with all others. Else all are compared
     with a centre, the one that shares most bands, which then leaves, and the
-    others meet again in smaller blocks. Documents that still meet after several
-    rounds are close to each other, so what counts as few doubles with each round.
+    others meet again in smaller blocks. What is known of their differences then rules
+    out nearly all pairs that are not alike, so more of them count as few in each round.
     """
     central = store.write(crowd.groupBy("doc_id").agg(F.count(F.lit(1)).alias("bands")), "central")
     blocks, step = crowd.select(F.col("band").alias("block"), "doc_id", "size", F.array().cast("array<long>").alias("before")), 0
+    blocks = blocks.withColumn("after", F.struct(F.lit(0).alias("n"), F.lit(0).alias("left")))
     alike_size = 100 * F.least("size_a", "size_b") >= round(100 * similarity) * F.greatest("size_a", "size_b")
     while True:
         step += 1
         member = blocks.join(groups, "doc_id", "left").select(
-            "block", "doc_id", "size", "before", F.coalesce("component", "doc_id").alias("component")
+            "block", "doc_id", "size", "before", "after", F.coalesce("component", "doc_id").alias("component")
         )
         member = store.write(member, f"labelled-{step}")
         sum_of_ids = F.sum(F.xxhash64("doc_id").cast("decimal(20)"))
         state = member.groupBy("block", "component").agg(F.count(F.lit(1)).alias("n"), sum_of_ids.alias("ids")).groupBy("block").agg(
             F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components"), F.sum("ids").alias("ids")
         )
-        limit = CROWD << (step - 1)
+        limit = CROWD * 16 ** (step - 1)
         others = (F.col("n") - F.col("main.n")).alias("others")
         state = state.where("components > 1").select("block", "main.component", "n", "ids", others)
         # Of larger blocks with the same members one is enough.
@@ -393,19 +396,23 @@ def link_crowds(crowd, groups, firsts, texts, shingle, similarity, miss, store):
         if member.isEmpty():
             return groups
         few, many = member.where(F.col("others") <= limit), member.where(F.col("others") > limit)
-        a = few.where("component != main").select("block", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("before").alias("before_a"))
-        b = few.select("block", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), F.col("before").alias("before_b"))
+        a = few.where("component != main").select("block", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("before").alias("before_a"), F.col("after").alias("after_a"))
+        b = few.select("block", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), F.col("before").alias("before_b"), F.col("after").alias("after_b"))
         # Two documents meet in a block for each difference they share; the first one counts.
         new = (F.col("of_a") != F.col("of_b")) & ~F.arrays_overlap("before_a", "before_b")
-        pairs = a.join(b, "block").where(new & alike_size)
+        # From there on they must have enough differences left to share.
+        shared = 2 * (1 + F.least("after_a.left", "after_b.left"))
+        apart = (1 - similarity) / (1 + similarity) * (F.col("size_a") + F.col("size_b"))
+        enough = shared >= F.col("after_a.n") + F.col("after_b.n") - apart - 1e-6
+        pairs = a.join(b, "block").where(new & alike_size & enough)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = store.write(pairs, f"pairs-{step}")
         found = verified(pairs, firsts, texts, shingle, similarity, miss)
 
         centre = many.join(central, "doc_id").groupBy("block").agg(F.max(F.struct("bands", "doc_id"))["doc_id"].alias("centre"))
         many = many.join(centre, "block").where("doc_id != centre")
-        # Bands with the same centre are one block from now on.
-        many = many.select((F.col("centre") if step == 1 else F.col("block")).alias("block"), "centre", "doc_id").distinct()
+        # Blocks with the same centre are one from now on.
+        many = many.select(F.col("centre").alias("block"), "centre", "doc_id").distinct()
         many = store.write(many, f"stars-{step}")
         apart = store.write(differences(many.select("centre", "doc_id").distinct(), texts, shingle, similarity), f"differences-{step}")
         found = found.unionByName(apart.where("linked").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
