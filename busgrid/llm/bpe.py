@@ -28,9 +28,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's authors split a text before merging: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 32
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 #: Texts are handed to the encoder and decoder in batches of about this size.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,7 +45,7 @@ class TreeEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.agree = lru_cache(200_000)(self._agree)
+        self.agree = lru_cache(50_000)(self._agree)
 
     def encode(self, piece: bytes) -> list[int]:
         rank = self.ranks.get(piece)

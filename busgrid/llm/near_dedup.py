@@ -37,8 +37,10 @@ BAND_ROWS = 5
 CROWD = 12
 BATCH = 16
 #: Texts are compared in batches of this size, and this many shingles are kept for the next comparisons.
-BATCH_BYTES = 8 << 20
-KEPT_SHINGLES = 500_000
+BATCH_BYTES = 4 << 20
+KEPT_SHINGLES = 200_000
+#: Hashes of so many words are kept.
+KEPT_WORDS = 200_000
 #: A centre's text is sent to one more task for each so many members.
 MEMBERS_PER_TASK = 2000
 
@@ -86,7 +88,7 @@ class ShingleHasher:
         self.words: dict[bytes, int] = {}
 
     def word(self, word: bytes) -> int:
-        if len(self.words) >= 500_000:
+        if len(self.words) >= KEPT_WORDS:
             self.words.clear()
         value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         self.words[word] = value
