@@ -38,6 +38,12 @@ UNSEEN = frozenset(
     "audio button canvas datalist head iframe math noscript object option script select style svg template "
     "textarea title video".split()
 )
+# Elements that a head can hold; any other one, or text, ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Unseen elements whose inside is text, whatever tags it shows.
+RAW = frozenset("iframe noscript script style template textarea title".split())
+# Elements that no button or list of choices can hold, so that one left open ends before them.
+SECTIONS = frozenset("article aside footer header main nav section".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset(
@@ -130,12 +136,16 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs) -> None:
-        if self.hidden:
-            if self.hidden[-1] != "head" or tag != "body":
-                if tag in UNSEEN:
-                    self.hidden.append(tag)
-                return
+        if self.hidden and self.hidden[-1] == "head" and tag not in IN_HEAD:
+            self.hidden.pop()
+        if self.hidden and self.hidden[0] in ("button", "datalist", "option", "select") and tag in SECTIONS:
             self.hidden = []
+        if self.hidden:
+            if tag == "button":
+                self.end_hidden(tag)
+            if tag in UNSEEN or tag not in VOID | INLINE:
+                self.hidden.append(tag)
+            return
         if tag in UNSEEN:
             self.hidden.append(tag)
             return
@@ -158,13 +168,23 @@ class PageTree(HTMLParser):
         self.stack.append(len(self.nodes) - 1)
 
     def handle_startendtag(self, tag: str, attrs) -> None:
-        self.handle_starttag(tag, attrs)
+        if not self.hidden or self.hidden[-1] == "head":
+            self.handle_starttag(tag, attrs)
+
+    def end_hidden(self, tag: str) -> bool:
+        """End the innermost open ``tag`` of the unseen part, with all in it."""
+        for depth in range(len(self.hidden) - 1, -1, -1):
+            if self.hidden[depth] == tag:
+                del self.hidden[depth:]
+                return True
+        return False
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag) :]
-            return
+            around = not self.end_hidden(tag) and self.hidden[0] not in RAW and tag not in INLINE
+            if not around or all(self.nodes[i].tag != tag for i in self.stack):
+                return
+            self.hidden = []  # the end of an element around an unseen one that was left open
         if tag == "a":
             self.links = 0
         if tag in INLINE or tag in UNSEEN:
@@ -173,6 +193,8 @@ class PageTree(HTMLParser):
         self.pop_to({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.run.append(data)
             self.linked += self.links * len(data)
@@ -350,7 +372,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     space, and blocks follow each other on lines of their own. Null or empty
     pages, and pages without main text, give an empty text. Broken markup is read
     as browsers do in the common cases: open paragraphs, list items and cells end
-    where the next one starts. Each row gives one row.
+    where the next one starts, and a head or button left open ends where what follows
+    cannot stand in it. Each row gives one row, and an empty table gives none.
     """
 
     def make():

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
@@ -20,9 +22,11 @@ from pyspark.sql import DataFrame
 
 from busgrid.llm.common import map_rows, table
 
-#: Session setting that holds the secret; set one of your own, as pseudonyms can be undone with it.
+#: Session setting that holds the secret. Keep it, as pseudonyms can be linked and undone only with it.
 KEY_SETTING = "busgrid.pseudonym.key"
 ROUNDS = 8
+#: Letters permuted together; one step of the permutation reaches all of them.
+PIECE = 64
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _OTHER_DIGIT = re.compile(r"(?![0-9])\d")
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
@@ -188,6 +192,9 @@ def day(f: Feistel, text: str, back: bool) -> str | None:
 
 def letters(f: Feistel, text: str, back: bool, domain: str) -> str:
     """Permute letters among letters of their case and digits among digits; all else stays."""
+    if len(text) > PIECE:
+        parts = range(0, len(text), PIECE)
+        return "".join(letters(f, text[i : i + PIECE], back, f"{domain} {i}") for i in parts)
     kinds = [DIGITS if c in DIGITS else LOWER if c in LOWER else UPPER if c in UPPER else "" for c in text]
     value, size = 0, 1
     for c, kind in zip(text, kinds, strict=True):
@@ -245,17 +252,22 @@ class Pseudonymiser:
         return change(self.feistel, text, self.back)
 
     def find(self, form: re.Pattern, change: Callable, text: str, taken: list[tuple]) -> Iterator[tuple[int, int, str]]:
-        """Start, end and new text of each valid value of a form outside the ``taken`` places.
+        """Start, end and new text of each valid value of a form outside the ``taken`` places, which come in order.
 
         A form can run on into a number that follows, or start with one that stands
         before. So where a match is not valid, shorter ones from the same start are
         tried, the longest first, and then the later starts in it.
         """
-        at = 0
+        at, starts = 0, [place[0] for place in taken]
+
+        def free(start: int, end: int) -> bool:
+            before = bisect_left(starts, end)
+            return not before or taken[before - 1][1] <= start
+
         while m := form.search(text, at):
             start, at = m.start(), m.start() + 1
             for end in (m.end(), *(e for e in range(m.end() - 1, start, -1) if _END.match(text, e))):
-                if any(a < end and start < b for a, b, *_ in taken) or (end < m.end() and not form.fullmatch(text, start, end)):
+                if not free(start, end) or (end < m.end() and not form.fullmatch(text, start, end)):
                     continue
                 new = self.replace(change, text[start:end])
                 if new is not None:
@@ -272,12 +284,12 @@ class Pseudonymiser:
         found: list[tuple[int, int, str, str]] = []
         searches = [("mail", _MAIL, mail)] * ("@" in text) + _NUMBERS * bool(_HINT.search(plain))
         for kind, form, change in searches:
-            found += [(start, end, kind, new) for start, end, new in self.find(form, change, plain, found)]
+            found = sorted([*found, *((start, end, kind, new) for start, end, new in self.find(form, change, plain, found))])
         out, at = [], 0
-        for start, end, _, new in sorted(found):
+        for start, end, _, new in found:
             out += [text[at:start], in_script(new, text[start:end])]
             at = end
-        spans = [{"kind": kind, "start": start, "length": end - start} for start, end, kind, _ in sorted(found)]
+        spans = [{"kind": kind, "start": start, "length": end - start} for start, end, kind, _ in found]
         return "".join([*out, text[at:]]), spans
 
 
@@ -287,7 +299,7 @@ def pseudonymise(documents: DataFrame, key: bytes, back: bool = False) -> DataFr
     ``replaced`` lists kind, start and length of each pseudonym; lengths never
     change, but for network addresses. ``back`` undoes pseudonyms made with the same key, except
     where one happens to be valid together with a number right beside it. A null text stays
-    null, each row gives one row, and texts without personal data stay as they are.
+    null, each row gives one row, an empty table gives none, and texts without personal data stay as they are.
     """
 
     def make():
@@ -309,6 +321,12 @@ def pseudonymise(documents: DataFrame, key: bytes, back: bool = False) -> DataFr
 
 
 def pseudonymise_documents(spark, folder: str) -> DataFrame:
-    """All documents with pseudonyms in place of personal data, by the key in the session's settings."""
-    key = spark.conf.get(KEY_SETTING, "example key, not secret")
+    """All documents with pseudonyms in place of personal data, by the key in the session's settings.
+
+    Without one, a random key is put there, so that later jobs of the session link their values too.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
     return pseudonymise(table(spark, folder, "documents"), key.encode())

@@ -53,6 +53,22 @@ def test_unknown_declarations_are_comments(spark, model):
     assert extract_main_text(pages, fit_content_model(pages)).count() == 1
 
 
+def test_tags_left_out_or_open(model):
+    story = f"<article><p>{prose(8, 30)}</p></article>"
+    for start in (
+        "<html><head><title>T</title>",
+        "<title>T</title>",
+        "<head><meta charset=utf-8><script src=x></script>",
+        "<body><div><button>Menu</div>",
+        "<body><button>Menu<button>Login</button>",
+        "<body><button>Menu",
+        "<body><button><div>Menu</div> more</button>",
+        "<body><div><svg><g><path/></g></div>",
+        "<body><div><template><div>no</div></div></template></div>",
+    ):
+        assert model.main_text(start + story) == prose(8, 30), start
+
+
 def test_awkward_pages(spark, model):
     deep = "<div>" * 3000 + prose(5, 30)
     bodies = [None, "", "   ", "<", "<p", "</div></p>", "<!-- open", "<script>x", deep, "<article>" + prose(6, 50_000)]

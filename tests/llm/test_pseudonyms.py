@@ -10,7 +10,7 @@ from datetime import date
 
 import pytest
 
-from busgrid.llm.pseudonyms import Feistel, Pseudonymiser, luhn_digit, pseudonymise
+from busgrid.llm.pseudonyms import KEY_SETTING, Feistel, Pseudonymiser, luhn_digit, pseudonymise, pseudonymise_documents
 from tests.llm.rows import awkward, documents
 
 VALUES = {
@@ -83,6 +83,32 @@ def test_digits_of_other_scripts(kind, zero):
     assert Pseudonymiser(b"key", back=True)(new)[0] == f"é {value}."
 
 
+def test_long_texts_with_many_values():
+    """Time grows with the text, and every value is found among the others."""
+    text = "\n".join(f"93.184.{i // 250}.{i % 250} ann{i}@example.org 1984-02-{i % 28 + 1:02}" for i in range(20_000))
+    new, spans = Pseudonymiser(b"key")(text)
+    assert len(spans) == 60_000
+    assert Pseudonymiser(b"key", back=True)(new)[0] == text
+
+
+def test_all_letters_of_long_secrets_change():
+    text = "token=" + "abcdefg7" * 1000
+    new = Pseudonymiser(b"key")(text)[0]
+    assert len(new) == len(text)
+    assert all(new[i : i + 64] != text[i : i + 64] for i in range(6, len(text), 64))
+    assert Pseudonymiser(b"key", back=True)(new)[0] == text
+
+
+def test_without_a_key_a_random_one_is_kept(spark, tmp_path):
+    documents(spark, [(1, VALUES["mail"])]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.unset(KEY_SETTING)
+    try:
+        first, second = (pseudonymise_documents(spark, str(tmp_path)).first()["text"] for _ in range(2))
+        assert first == second == Pseudonymiser(spark.conf.get(KEY_SETTING).encode())(VALUES["mail"])[0]
+    finally:
+        spark.conf.unset(KEY_SETTING)
+
+
 def test_permutations_are_one_to_one():
     f = Feistel(b"key")
     for size in (1, 2, 10, 1000):
