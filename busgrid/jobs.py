@@ -22,6 +22,7 @@ from busgrid.operators import reports as rp
 from busgrid.operators import service_lines as sl
 from busgrid.operators import stop_level as st
 from busgrid.operators import timetables as tt
+from busgrid.operators import validity
 from busgrid.operators.calendar import daily_levels, double_published, journey_days, scheduled_runs
 from busgrid.plans.corpus import corpus
 from busgrid.sinks import csv as sink
@@ -364,6 +365,11 @@ def _scheduled_runs(spark: SparkSession, folder: str, horizon: str) -> DataFrame
     return c.store.write(scheduled_runs(c.resolved, c.table("bank_holidays"), horizon), f"scheduled-runs-{horizon}")
 
 
+def timetables_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of a dataset's timed files governs each service on each date."""
+    return validity.timetables_in_force(corpus(spark, folder, files="timed_files").selected_documents)
+
+
 def stop_dwell_and_wait_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long journeys of the timed files wait at each stop on their way."""
     return st.waits_by_stop(corpus(spark, folder, files="timed_files").resolved)
@@ -582,6 +588,19 @@ def operator_publishing_scorecard(spark: SparkSession, folder: str, as_of: str =
     return rc.operator_publishing_scorecard(c.register, c.service_lines(as_of))
 
 
+def suggest_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which registration each published but unregistered service probably is, to correct wrong codes."""
+    c = corpus(spark, folder)
+    return rc.suggest_registrations(c.register, c.service_lines(AS_OF))
+
+
+def register_changes_followed(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after each registered change a timetable for it was published, by any document ever landed."""
+    c = corpus(spark, folder)
+    periods = validity.since_first_landing(validity.service_periods(c.documents), c.landed_files)
+    return rc.register_changes_followed(register_variation_history(spark, folder), periods)
+
+
 # --- stop and network analytics ---------------------------------------------------------
 
 

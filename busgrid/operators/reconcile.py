@@ -8,10 +8,11 @@ service code, so neither has to fit in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from busgrid.functions.codes import licence_of
+from busgrid.functions.text import nullif_blank
 
 
 def _round2_half_even(x):
@@ -211,3 +212,62 @@ def operator_publishing_scorecard(register: DataFrame, service_lines: DataFrame)
         F.col("matched_codes").cast("bigint"),
         "expired_lines",
     )
+
+
+def suggest_registrations(register: DataFrame, service_lines: DataFrame) -> DataFrame:
+    """For each published service missing from the register, the unpublished registrations most like it.
+
+    Only registrations of the same licence that share a line name are compared, found
+    by joining on both. ``likeness`` is the share of line names that both have among those
+    that either has; ties all appear. A service without any such registration gets
+    one row with a null ``registered_code`` and likeness 0.
+    """
+
+    def comparable(text: Column) -> Column:
+        return F.lower(nullif_blank(text))
+
+    pair = ["licence_number", "service_code"]
+    unknown = published_not_registered(service_lines, register).select(*pair).dropna().distinct()
+    published = (
+        service_lines.join(unknown, pair, "left_semi")
+        .groupBy(*pair)
+        .agg(F.collect_set(comparable(F.col("line_name"))).alias("names"))
+        .select(*pair, "names", comparable(F.col("licence_number")).alias("licence"), F.explode("names").alias("name"))
+    )
+    free = registered_not_published(register, service_lines).select("service_code").distinct()
+    registered = (
+        register.join(free, "service_code", "left_semi")
+        .select("service_code", F.explode(F.split("service_number", r"\|")).alias("name"))
+        .groupBy(F.col("service_code").alias("registered_code"))
+        .agg(F.collect_set(comparable(F.col("name"))).alias("registered_names"))
+        .select(
+            "registered_code",
+            "registered_names",
+            comparable(licence_of(F.col("registered_code"))).alias("licence"),
+            F.explode("registered_names").alias("name"),
+        )
+    )
+    likeness = F.size(F.array_intersect("names", "registered_names")) / F.size(F.array_union("names", "registered_names"))
+    found = published.join(registered, ["licence", "name"]).select(*pair, "registered_code", likeness.alias("likeness")).distinct()
+    best = found.withColumn("place", F.rank().over(Window.partitionBy(*pair).orderBy(F.desc("likeness")))).where("place = 1")
+    return unknown.join(best, pair, "left").select(*pair, "registered_code", F.coalesce("likeness", F.lit(0.0)).alias("likeness"))
+
+
+def register_changes_followed(history: DataFrame, periods: DataFrame) -> DataFrame:
+    """When a timetable was first published for each registered change, and how many days late.
+
+    ``history`` comes from :func:`busgrid.sources.register.variation_history` and
+    ``periods`` from :func:`busgrid.operators.validity.service_periods`. A change is a higher variation with an
+    effective date; a document follows it if the service starts in it on that date or later.
+    ``days_late`` is negative for timetables published ahead, and null with ``published_at`` if none was.
+    Documents are reduced to the first landing per service and start date before the join.
+    """
+    before = F.lag("variation_number").over(Window.partitionBy("reg_no").orderBy("valid_from"))
+    change = ["reg_no", "valid_from", "variation_number", "effective_date"]
+    changes = history.withColumn("before", before).where("effective_date IS NOT NULL AND variation_number > before").select(*change)
+    starts = periods.groupBy("service_code", "start_date").agg(F.min("landed_at").alias("landed_at"))
+    follows = (nullif_blank(F.translate("reg_no", "/", ":")) == F.col("service_code")) & (F.col("start_date") >= F.col("effective_date"))
+    published = changes.join(starts, follows, "left").groupBy(*change).agg(F.min("landed_at").alias("published_at"))
+    # The date in UTC, whatever the session's zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("published_at") / F.lit(86_400_000_000)).cast("int"))
+    return published.select(*change, "published_at", F.date_diff(day, "effective_date").alias("days_late"))

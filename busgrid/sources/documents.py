@@ -129,6 +129,11 @@ def document_summary(documents: DataFrame) -> DataFrame:
     )
 
 
+def revision_number() -> Column:
+    """The root's revision number; -1 when absent or not an integer."""
+    return F.coalesce(F.trim(F.col("txc._RevisionNumber")).try_cast("int"), F.lit(-1))
+
+
 def versioned(documents: DataFrame) -> DataFrame:
     """Well-formed documents with the key and revision used to pick current versions.
 
@@ -139,7 +144,7 @@ def versioned(documents: DataFrame) -> DataFrame:
         "dataset_id",
         F.lower(file_name_of(F.col("path"), F.col("member"))).alias("file_key"),
         "doc_id",
-        F.coalesce(F.trim(F.col("txc._RevisionNumber")).try_cast("int"), F.lit(-1)).alias("revision"),
+        revision_number().alias("revision"),
         "landed_at",
     )
 
