@@ -5,7 +5,8 @@ of about equally many vectors. Every vector goes to the list of its nearest
 centroid, and near a border to some more lists. A query walks a graph of the
 centroids to the nearest ones and reads the lists that are not much farther than
 the nearest. How much farther is measured: it is the least ratio at which sample
-queries find the wanted share of their true neighbours.
+queries find the wanted share of their true neighbours. Copies of a vector count
+once in all this, so frequent vectors do not hide what the others need.
 
 The largest inner product becomes the smallest distance by one more dimension,
 which lifts every vector to the length of the longest.
@@ -13,6 +14,7 @@ which lifts every vector to the length of the longest.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +35,7 @@ SAMPLE_PER_LIST, LEAST_SAMPLE = 8, 20_000
 #: A vector is copied to at most this many lists whose centroids are this much farther than the nearest.
 COPIES, BORDER = 4, 1.1
 #: Share of the true neighbours that sample queries must find.
-RECALL = 0.97
+RECALL = 0.99
 SAMPLE_QUERIES = 500
 DEGREE = 16
 #: A longer list is searched in pieces of this many vectors, each against so many queries at a time.
@@ -62,7 +64,10 @@ def _squares(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Centroids, each linked to its nearest ones, searched from near the middle outwards."""
+    """Centroids, each linked to its nearest ones, searched from the nearest of some that lie all over.
+
+    Links rarely leave a dense group of centroids, so one start would not do.
+    """
 
     def __init__(self, centroids: np.ndarray, degree: int = DEGREE):
         self.centroids = centroids
@@ -74,7 +79,7 @@ class CentroidGraph:
             near.append(np.argsort(squares - 2 * part @ centroids.T, axis=1)[:, : degree + 1])
         # A ring through all centroids keeps every one within reach.
         self.links = np.c_[np.concatenate(near), (np.arange(lists) + 1) % lists]
-        self.entry = int(np.argmin(((centroids - centroids.mean(axis=0)) ** 2).sum(axis=1)))
+        self.entries = np.arange(0, lists, max(1, lists // max(LEAST_LISTS, 4 * math.isqrt(lists))))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each vector and their distances, nearest first.
@@ -84,10 +89,13 @@ class CentroidGraph:
         rows = np.arange(len(vectors))
         width = min(width, len(self.centroids))
         seen = np.zeros((len(vectors), len(self.centroids)), dtype=bool)
-        seen[:, self.entry] = True
-        best = np.full((len(vectors), width), self.entry)
+        seen[:, self.entries] = True
+        starts = self.centroids[self.entries]
+        first = self.entries[np.argsort((starts**2).sum(axis=1) - 2 * vectors @ starts.T, axis=1)[:, :width]]
+        best = np.full((len(vectors), width), self.entries[0])
+        best[:, : first.shape[1]] = first
         far = np.full((len(vectors), width), np.inf)
-        far[:, 0] = _squares(vectors, self.centroids[best[:, :1]])[:, 0]
+        far[:, : first.shape[1]] = _squares(vectors, self.centroids[first])
         opened = np.isinf(far)
         while len(rows):
             at = np.argmin(opened[rows], axis=1)
@@ -147,32 +155,46 @@ class PostingLists:
         return rows, best[rows, at]
 
 
-def fit_lists(sample: np.ndarray, longest: float, lists: int, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> PostingLists:
-    """Centroids of the sample, and the pruning ratio at which queries in it find their neighbours in it.
+def fit_lists(
+    sample: np.ndarray, queries: np.ndarray, longest: float, lists: int, neighbours: int = NEIGHBOURS, recall: float = RECALL
+) -> PostingLists:
+    """Centroids of the sample, and the pruning ratio at which the queries find their neighbours in it.
 
-    Centroids are nearer to the vectors they come from than to others, so this
-    ratio errs on the side of reading more lists for vectors outside the sample.
+    Centroids are nearer to the vectors they come from than to others, and neighbours
+    are farther apart in a sample, so this ratio errs on the side of reading more lists.
     """
-    index = PostingLists(CentroidGraph(np.zeros((1, sample.shape[1] + 1))), longest)
+    distinct, place = np.unique(np.r_[sample, queries], axis=0, return_inverse=True)
+    place = place.reshape(-1)
+    drawn, asked = np.unique(place[: len(sample)]), np.unique(place[len(sample) :])
+    sample, queries = distinct[drawn], distinct[asked]
+    lists = min(lists, max(1, len(sample)))
+    index = PostingLists(CentroidGraph(np.zeros((1, distinct.shape[1] + 1))), longest)
     index.graph = CentroidGraph(halved(index.lifted(sample), lists))
-    chosen = np.arange(0, len(sample), max(1, len(sample) // SAMPLE_QUERIES))
-    queries = sample[chosen]
-    scores = queries @ sample.T
-    scores[np.arange(len(chosen)), chosen] = -np.inf
     count = min(neighbours, len(sample) - 1)
-    if count < 1 or lists < 2:
+    if count < 1 or lists < 2 or not len(queries):
         index.ratio, index.width = np.inf, lists
         return index
+    scores = queries @ sample.T
+    scores[asked[:, None] == drawn] = -np.inf
     true = np.argpartition(-scores, count - 1, axis=1)[:, :count]
     held = np.zeros((len(sample), lists), dtype=bool)
-    held[index.lists_of(sample)] = True
-    best, far = index.graph.search(np.c_[queries, np.zeros(len(queries))], lists)
+    for start in range(0, len(sample), 2048):
+        rows, at = index.lists_of(sample[start : start + 2048])
+        held[start + rows, at] = True
+    centroids = index.graph.centroids
+    from_query = np.array([np.sqrt(((centroids - q) ** 2).sum(axis=1)) for q in np.c_[queries, np.zeros(len(queries))]])
     # For each true neighbour, the ratio at which the first of its lists is read.
-    ratio = far / np.maximum(far[:, :1], 1e-300)
-    first = held[true[:, :, None], best[:, None, :]].argmax(axis=2)
-    needed = np.sort(np.take_along_axis(ratio, first, axis=1), axis=None)
+    ratio = from_query / np.maximum(from_query.min(axis=1, keepdims=True), 1e-300)
+    needed = np.sort([np.where(held[near], far, np.inf).min(axis=1) for near, far in zip(true, ratio, strict=True)], axis=None)
     index.ratio = float(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)]) * (1 + 1e-12)
     index.width = int((ratio <= index.ratio).sum(axis=1).max())
+    # A narrow search of the graph can miss near lists; it is widened until the queries find their share.
+    while index.width < lists:
+        read = np.zeros((len(queries), lists), dtype=bool)
+        read[index.lists_for(queries)] = True
+        if np.mean([(held[near] & some).any(axis=1).mean() for near, some in zip(true, read, strict=True)]) >= recall:
+            break
+        index.width = min(2 * index.width, lists)
     return index
 
 
@@ -188,6 +210,12 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def _drawn(vectors: DataFrame, share: float) -> np.ndarray:
+    """About this share of the vectors, chosen by a hash of the id."""
+    chosen = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))
+    return _matrix(vectors.where(chosen).select("id", "vector").toArrow().sort_by("id")["vector"])
+
+
 def in_lists(vectors: DataFrame, index: PostingLists, reading: bool) -> DataFrame:
     """Each vector with the lists that hold it or, for ``reading``, that a query reads: ``list``, ``id``, ``vector``."""
 
@@ -260,11 +288,8 @@ def nearest_vectors(
     total, size, longest = common
     rows, asked = (df.where(usable(F.col("vector"), size)) for df in (rows, asked))
     lists = lists or max(1, min(total // LEAST_LISTS, max(LEAST_LISTS, total // LIST_SIZE), MOST_LISTS))
-    # About this many rows, chosen by a hash of the id: the same ones in every run.
-    share = max(LEAST_SAMPLE, SAMPLE_PER_LIST * lists) / total
-    sample = rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
-    drawn = sample.select("id", "vector").toArrow().sort_by("id")
-    index = fit_lists(_matrix(drawn["vector"]), longest, min(lists, max(1, len(drawn))), neighbours, recall)
+    drawn = _drawn(rows, max(LEAST_SAMPLE, SAMPLE_PER_LIST * lists) / total)
+    index = fit_lists(drawn, _drawn(asked, SAMPLE_QUERIES / max(1, asked.count())), longest, lists, neighbours, recall)
 
     held = store.write(in_lists(rows, index, reading=False), "posting-lists")
     read = store.write(in_lists(asked, index, reading=True), "lists-to-read")

@@ -81,3 +81,17 @@ def test_no_candidates(spark):
     for rows in ([], [(1, None)], [(1, [1, 2])]):
         table = vectors(spark, rows)
         assert nearest_vectors(table, table).collect() == []
+
+
+def test_frequent_copies_do_not_hide_other_neighbours(spark):
+    points = clustered(12_000, size=32)
+    points[np.random.default_rng(4).random(len(points)) < 0.6] = points[3]
+    table = vectors(spark, list(enumerate(points)))
+    near = found(nearest_vectors(table.where("vec_id % 20 = 0"), table))
+    share = []
+    for q in range(0, len(points), 20):
+        scores = points.astype(float) @ points[q].astype(float)
+        scores[q] = -np.inf
+        least = np.sort(scores)[-20]
+        share.append(np.mean([score >= least - 1e-9 for _, score in near[q]]))
+    assert np.mean(share) >= 0.95
