@@ -147,6 +147,7 @@ def timetable_files(grid: DataFrame, service_lines: DataFrame, journeys: DataFra
     rows = grid.groupBy("doc_id", "direction", "row_order").agg(
         F.first(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(key_cells)])).alias("keys"),
         F.array_sort(F.collect_list(F.struct("journey_pos", "cell"))).alias("cells"),
+        F.count(F.lit(1)).alias("n_journeys"),
     )
     body = rows.select(
         "doc_id",
@@ -157,7 +158,7 @@ def timetable_files(grid: DataFrame, service_lines: DataFrame, journeys: DataFra
             *[_csv_cell(F.col("keys")[f"k{i}"]) for i in range(len(key_cells))],
             F.array_join(F.transform("cells", lambda c: _csv_cell(c["cell"])), ","),
         ).alias("value"),
-        F.size("cells").alias("n_journeys"),
+        "n_journeys",
     )
     cols = grid.select("doc_id", "direction", "journey_pos").distinct().join(
         journeys.select("doc_id", "journey_pos", "vehicle_journey_code"), ["doc_id", "journey_pos"], "left"
@@ -170,7 +171,8 @@ def timetable_files(grid: DataFrame, service_lines: DataFrame, journeys: DataFra
         ),
     )
     header = cols.groupBy("doc_id", "direction").agg(
-        F.array_sort(F.collect_list(F.struct("journey_pos", "label"))).alias("labels")
+        F.array_sort(F.collect_list(F.struct("journey_pos", "label"))).alias("labels"),
+        F.count(F.lit(1)).alias("n_journeys"),
     ).select(
         "doc_id",
         "direction",
@@ -180,10 +182,11 @@ def timetable_files(grid: DataFrame, service_lines: DataFrame, journeys: DataFra
             *[F.lit(h) for h in STOP_KEY_HEADERS],
             F.array_join(F.transform("labels", lambda c: _csv_cell(c["label"])), ","),
         ).alias("value"),
-        F.size("labels").alias("n_journeys"),
+        "n_journeys",
     )
     lines = header.unionByName(body)
     return files.join(lines, ["doc_id", "direction"]).select(
+        "doc_id",
         "direction",
         F.translate(F.coalesce("service_code", F.lit("None")), ":", ";").alias("service"),
         "service_code",
@@ -197,14 +200,17 @@ def timetable_files(grid: DataFrame, service_lines: DataFrame, journeys: DataFra
 def write_timetables(lines: DataFrame, folder: str) -> DataFrame:
     """Write each timetable as ``<folder>/<direction>/<service>/<csv_name>.csv``; the folder must be new.
 
-    Lines are shuffled so each file's lines meet in one task, and sorted there, so
-    its header comes first. A '/' inside a name is written as '%2F'. All files
+    Each file's lines meet in one task and are numbered there, so its header comes
+    first. They are of one document, so lines that lie by document stay in place. A '/' inside a name is written as '%2F'. All files
     appear together when the last one is complete. Returns one row per file.
     """
     parts = [F.replace(part, F.lit("/"), F.lit("%2F")) for part in ("direction", "service", "csv_name")]
     path = F.concat(F.concat_ws("/", *parts), F.lit(".csv"))
-    rows = lines.select(path.alias("path"), "row_order", F.concat("value", F.lit("\n")).alias("content"))
-    write_named_files(rows.repartition("path").sortWithinPartitions("path", "row_order"), folder)
+    rows = lines.select("doc_id", path.alias("path"), "row_order", F.concat("value", F.lit("\n")).alias("content"))
+    # Unlike a repartition, the numbering moves lines only if they do not lie by document yet.
+    line = F.row_number().over(Window.partitionBy("doc_id", "path").orderBy("row_order"))
+    rows = rows.withColumn("line", line).where("line > 0").sortWithinPartitions("doc_id", "path", "row_order")
+    write_named_files(rows, folder)
     return lines.groupBy("direction", "service_code", "csv_name").agg(
         (F.count(F.lit(1)) - 1).cast("int").alias("grid_rows"),
         F.max("n_journeys").cast("int").alias("journey_columns"),
