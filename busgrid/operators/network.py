@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from busgrid.functions.days import runs_on
 from busgrid.functions.geo import great_circle_m
 from busgrid.plans.joins import join_small
+from busgrid.storage import TableStore
 
 
 def stop_departure_counts(stop_times: DataFrame) -> DataFrame:
@@ -304,6 +305,14 @@ def shortest_scheduled_times(links: DataFrame, source_stop: DataFrame) -> DataFr
     return d.select(F.col("node").alias("stop_ref"), F.col("seconds").cast("bigint"), F.col("hops").cast("int"))
 
 
+def next_arrivals(visits: DataFrame, best: DataFrame) -> DataFrame:
+    """Earliest arrival at each stop by one more journey, boarded at the first stop where it can still be caught."""
+    journey = Window.partitionBy("doc_id", "journey_pos")
+    board = F.min(F.when(F.col("t") >= F.col("arrival"), F.col("stop_pos"))).over(journey)
+    met = join_small(visits, best.select("stop_ref", "arrival"), "stop_ref", "left").withColumn("board_pos", board)
+    return met.where(F.col("stop_pos") > F.col("board_pos")).groupBy("stop_ref").agg(F.min("t").alias("arrival"))
+
+
 def earliest_arrivals(stop_times: DataFrame, source: DataFrame, start_seconds: int, day: str) -> DataFrame:
     """Earliest arrival at every stop from a source stop and time on a weekday.
 
@@ -315,26 +324,18 @@ def earliest_arrivals(stop_times: DataFrame, source: DataFrame, start_seconds: i
     visits = (
         stop_times.where(runs_on(F.col("operating_days"), day) & F.col("stop_ref").isNotNull())
         .select("doc_id", "journey_pos", "stop_pos", "stop_ref", F.col("offset_seconds").alias("t"))
-        .checkpoint()
     )
+    # Kept by document, the visits stay in place in every round; only the arrivals at stops move.
+    spark = stop_times.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    visits = TableStore(spark).write_buckets(visits.repartition(buckets, "doc_id"), "visits", "doc_id", buckets)
     best = source.select(
         F.col("stop_ref"), F.lit(int(start_seconds)).cast("bigint").alias("arrival"), F.lit(0).alias("legs")
     ).checkpoint()
     rounds = 0
     while True:
         rounds += 1
-        board = (
-            visits.join(best.select("stop_ref", "arrival"), "stop_ref")
-            .where(F.col("t") >= F.col("arrival"))
-            .groupBy("doc_id", "journey_pos")
-            .agg(F.min("stop_pos").alias("board_pos"))
-        )
-        reach = (
-            visits.join(board, ["doc_id", "journey_pos"])
-            .where(F.col("stop_pos") > F.col("board_pos"))
-            .groupBy("stop_ref")
-            .agg(F.min("t").alias("arrival"))
-        )
+        reach = next_arrivals(visits, best)
         improved = (
             reach.join(best.select("stop_ref", F.col("arrival").alias("cur")), "stop_ref", "left")
             .where(F.col("cur").isNull() | (F.col("arrival") < F.col("cur")))

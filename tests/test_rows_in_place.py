@@ -6,6 +6,7 @@ import pytest
 
 from busgrid.operators import network as net
 from busgrid.sources import landing
+from busgrid.storage import TableStore
 from tests.conftest import landed
 from tests.samples import GOLDEN
 from tests.test_golden_document import make_corpus
@@ -29,6 +30,15 @@ def test_stop_times_lie_by_document(spark, plan):
     assert "Exchange" not in plan(durations)
 
 
+def test_visits_stay_in_place_while_arrivals_improve(spark, plan):
+    rows = [("d", 0, 0, "A", 10), ("d", 0, 1, "B", 20), ("d", 0, 2, "C", 30), ("e", 0, 0, "A", 5), ("e", 0, 1, "C", 15)]
+    visits = spark.createDataFrame(rows, "doc_id string, journey_pos int, stop_pos int, stop_ref string, t long")
+    visits = TableStore(spark).write_buckets(visits, "visits", "doc_id", 2)
+    arrivals = net.next_arrivals(visits, spark.createDataFrame([("A", 7)], "stop_ref string, arrival long"))
+    assert "hashpartitioning(doc_id" not in plan(arrivals)
+    assert sorted(map(tuple, arrivals.collect())) == [("B", 20), ("C", 30)]
+
+
 def test_landed_files_are_shuffled_once(spark, plan):
     files = landed(spark, [("a.xml", 1, b"<a/>"), ("b.zip", 1, b"")])
     assert "ReusedExchange" in plan(landing.landed_xml(files, 4))
