@@ -53,13 +53,21 @@ def busiest_stops(counts: DataFrame, gazetteer: DataFrame, k: int = 20) -> DataF
 
 
 def journey_durations(stop_times: DataFrame) -> DataFrame:
-    g = stop_times.groupBy("doc_id", "journey_pos").agg(
+    """Scheduled duration and number of stops of every journey in a table of stop times."""
+    pos, offset = F.col("stop_pos"), F.col("offset_seconds")
+    ends = {"first_pos": pos, "last_pos": pos, "first_offset": offset, "last_offset": offset, "stops": F.lit(1)}
+    return span_durations(stop_times.withColumns(ends))
+
+
+def span_durations(spans: DataFrame) -> DataFrame:
+    """Durations of journeys from stretches of their visits, as :func:`busgrid.operators.stop_level.journey_spans` gives them."""
+    g = spans.groupBy("doc_id", "journey_pos").agg(
         F.first("line").alias("line"),
         F.first("direction").alias("direction"),
         F.first("service_code").alias("service_code"),
-        F.min_by("offset_seconds", "stop_pos").alias("first_offset"),
-        F.max_by("offset_seconds", "stop_pos").alias("last_offset"),
-        F.count(F.lit(1)).cast("int").alias("stops"),
+        F.min_by("first_offset", "first_pos").alias("first_offset"),
+        F.max_by("last_offset", "last_pos").alias("last_offset"),
+        F.sum("stops").cast("int").alias("stops"),
     )
     return g.select(
         "doc_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from busgrid.operators import network as net
+from busgrid.operators import stop_level as st
 from busgrid.sources import landing
 from busgrid.storage import TableStore
 from tests.conftest import landed
@@ -42,3 +43,12 @@ def test_visits_stay_in_place_while_arrivals_improve(spark, plan):
 def test_landed_files_are_shuffled_once(spark, plan):
     files = landed(spark, [("a.xml", 1, b"<a/>"), ("b.zip", 1, b"")])
     assert "ReusedExchange" in plan(landing.landed_xml(files, 4))
+
+
+def test_durations_need_no_row_per_stop(spark):
+    c = make_corpus(spark, (1, GOLDEN))
+    spans = st.journey_spans(c.resolved)
+    found = sorted(map(tuple, net.span_durations(spans).collect()))
+    assert "stop_times" not in vars(c)
+    assert found == sorted(map(tuple, net.journey_durations(c.stop_times).collect()))
+    assert spans.count() == len(found) > 0
