@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from busgrid import jobs
 from busgrid.operators import network as net
 from busgrid.operators import stop_level as st
+from busgrid.operators import timetables as tt
+from busgrid.plans.corpus import corpus
 from busgrid.sources import landing
 from busgrid.storage import TableStore
-from tests.conftest import landed
+from tests.conftest import catalogue_pages, dataset, landed
 from tests.samples import GOLDEN
 from tests.test_golden_document import make_corpus
 
@@ -52,3 +55,13 @@ def test_durations_need_no_row_per_stop(spark):
     assert "stop_times" not in vars(c)
     assert found == sorted(map(tuple, net.journey_durations(c.stop_times).collect()))
     assert spans.count() == len(found) > 0
+
+
+def test_one_timetable_is_printed_without_building_all(spark, tmp_path):
+    catalogue_pages(spark, [dataset(1), dataset(2)]).write.parquet(str(tmp_path / "catalogue_pages.parquet"))
+    fewer = GOLDEN.replace("<Direction>outbound</Direction>", "<Direction>inbound</Direction>")
+    landed(spark, [("a/1.xml", 1, fewer.encode()), ("a/2.xml", 2, GOLDEN.encode())]).write.parquet(str(tmp_path / "txc_files.parquet"))
+    printed = jobs.timetable_grid_wide(spark, str(tmp_path))
+    c = corpus(spark, str(tmp_path))
+    assert "timetables" not in vars(c) and "stop_times" not in vars(c)
+    assert printed.collect() == tt.wide_grid(c.timetables, "a/2.xml", "outbound").collect() != []
