@@ -249,3 +249,13 @@ def test_document_without_lines_is_reported_empty(spark):
     c = make_corpus(spark, (1, doc))
     assert c.service_line_areas.count() == 0
     assert [r["stage"] for r in c.ingest_errors().collect()] == ["empty"]
+
+
+def test_service_lines_are_the_same_with_and_without_journeys_parsed(spark):
+    days_of_journeys = GOLDEN.replace("<DaysOfWeek>", "<Days>", 1).replace("</DaysOfWeek>", "</Days>", 1)
+    files = (1, GOLDEN), (1, days_of_journeys), (2, GOLDEN[:-20])
+    short, full = make_corpus(spark, *files), make_corpus(spark, *files)
+    assert full.parsed.count() == 3
+    lines = sorted(short.service_line_areas.collect(), key=repr)
+    assert "parsed_with_errors" not in vars(short)
+    assert lines == sorted(full.service_line_areas.collect(), key=repr) != []
