@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from busgrid import jobs
 from busgrid.operators import network as net
 from busgrid.operators import stop_level as st
 from busgrid.operators import timetables as tt
@@ -259,3 +260,16 @@ def test_service_lines_are_the_same_with_and_without_journeys_parsed(spark):
     lines = sorted(short.service_line_areas.collect(), key=repr)
     assert "parsed_with_errors" not in vars(short)
     assert lines == sorted(full.service_line_areas.collect(), key=repr) != []
+
+
+def test_journeys_and_durations_are_the_same_with_and_without_stops_parsed(spark, monkeypatch):
+    files = (1, GOLDEN), (1, variant(("<DepartureTime>", "<DepartureTime>x"))), (2, GOLDEN[:-20])
+    short, full = make_corpus(spark, *files), make_corpus(spark, *files)
+    assert full.resolved.count() == 2
+    for job in (jobs.vehicle_journeys,):
+        found = []
+        for corpus in (short, full):
+            monkeypatch.setattr(jobs, "corpus", lambda *_, corpus=corpus: corpus)
+            found.append(sorted(job(spark, "").collect(), key=repr))
+        assert found[0] == found[1] != []
+    assert "parsed_with_errors" not in vars(short)
