@@ -266,7 +266,7 @@ def test_journeys_and_durations_are_the_same_with_and_without_stops_parsed(spark
     files = (1, GOLDEN), (1, variant(("<DepartureTime>", "<DepartureTime>x"))), (2, GOLDEN[:-20])
     short, full = make_corpus(spark, *files), make_corpus(spark, *files)
     assert full.resolved.count() == 2
-    for job in (jobs.vehicle_journeys,):
+    for job in (jobs.vehicle_journeys, jobs.journey_durations):
         found = []
         for corpus in (short, full):
             monkeypatch.setattr(jobs, "corpus", lambda *_, corpus=corpus: corpus)
